@@ -35,81 +35,108 @@ def trim_outer(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
-def _field_type(obj: Column, name: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(obj, f"$.{name}", "variant"))
+def _type_col(name: str) -> str:
+    return f"_t_{name}"
 
 
-def _type_ok(obj: Column, name: str) -> Column:
-    t = _field_type(obj, name)
+def _type_ok(name: str) -> Column:
+    t = F.col(_type_col(name))
     absent = t.isNull() | (t == "VOID")
     if name in STRING_FIELDS:
         return absent | (t == "STRING")
     if name in NUMBER_FIELDS:
         return absent | t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
     if name in INTEGER_FIELDS:
-        fits = F.try_variant_get(obj, f"$.{name}", "int").isNotNull()
+        fits = F.try_variant_get(F.col("_obj"), f"$.{name}", "int").isNotNull()
         return absent | (t.isin(*_INTEGER_TYPES) & fits)
     raise ValueError(name)
 
 
-def classify_json(text: Column) -> dict[str, Column]:
-    """Status, reject reason and typed fields of one JSON text.
+def classify_json(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``status``, ``reason`` and the typed review fields for ``text_col``.
 
-    ``text`` must already be trimmed.  Returns columns ``status`` (``blank``,
-    ``valid`` or ``invalid``), ``reason`` (null unless invalid) and one column
-    per review field (null unless valid).
+    ``text_col`` must already be trimmed.  ``status`` is ``blank``, ``valid``
+    or ``invalid``; ``reason`` is null unless invalid; the fields are null
+    unless valid.  The parse runs once per row: each step below is its own
+    projection, so the variant is computed once and reused by reference.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
-    one_value = (
-        wrapped.isNotNull()
-        & (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK))
-        & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    text = F.col(text_col)
+    wrapped = df.withColumn(
+        "_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
+    )
+    w = F.col("_w")
+    located = wrapped.withColumn(
+        "_one",
+        F.coalesce(
+            w.isNotNull()
+            & (F.try_variant_get(w, "$[1]", "string") == F.lit(_END_MARK))
+            & F.try_variant_get(w, "$[2]", "variant").isNull(),
+            F.lit(False),
+        ),
+    ).withColumn("_obj", F.try_variant_get(w, "$[0]", "variant"))
+    obj = F.col("_obj")
+    typed = located.select(
+        "*",
+        F.schema_of_variant(obj).alias("_t_top"),
+        *[
+            F.schema_of_variant(F.try_variant_get(obj, f"$.{f.name}", "variant")).alias(_type_col(f.name))
+            for f in REVIEW_SCHEMA.fields
+        ],
     )
-    obj = F.try_variant_get(wrapped, "$[0]", "variant")
-    is_object = F.schema_of_variant(obj).startswith("OBJECT")
     types_ok = None
     for f in REVIEW_SCHEMA.fields:
-        ok = _type_ok(obj, f.name)
+        ok = _type_ok(f.name)
         types_ok = ok if types_ok is None else (types_ok & ok)
-    blank = text == F.lit("")
     reason = (
-        F.when(blank, F.lit(None).cast("string"))
-        .when(~F.coalesce(one_value, F.lit(False)), F.lit("not_json"))
-        .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_object"))
+        F.when(text == F.lit(""), F.lit(None).cast("string"))
+        .when(~F.col("_one"), F.lit("not_json"))
+        .when(~F.coalesce(F.col("_t_top").startswith("OBJECT"), F.lit(False)), F.lit("not_object"))
         .when(~F.coalesce(types_ok, F.lit(False)), F.lit("bad_type"))
     )
-    status = F.when(blank, F.lit("blank")).when(reason.isNull(), F.lit("valid")).otherwise(F.lit("invalid"))
-    fields = {
-        f.name: F.when(status == "valid", F.try_variant_get(obj, f"$.{f.name}", f.dataType.simpleString()))
+    reasoned = typed.withColumn("reason", reason)
+    status = (
+        F.when(text == F.lit(""), F.lit("blank"))
+        .when(F.col("reason").isNull(), F.lit("valid"))
+        .otherwise(F.lit("invalid"))
+    )
+    with_status = reasoned.withColumn("status", status)
+    valid = F.col("status") == "valid"
+    fields = [
+        F.when(valid, F.try_variant_get(obj, f"$.{f.name}", f.dataType.simpleString())).alias(f.name)
         for f in REVIEW_SCHEMA.fields
-    }
-    return {"status": status, "reason": reason, **fields}
+    ]
+    keep = [F.col(c) for c in with_status.columns if not c.startswith("_t_") and c not in ("_w", "_one", "_obj")]
+    return with_status.select(*keep, *fields)
 
 
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status``, ``reason``, ``oversized`` and the typed review fields."""
-    trimmed = lines.withColumn("_trimmed", trim_outer(F.col(line_col)))
-    parts = classify_json(F.col("_trimmed"))
-    # Materialise the parse once; the fields below read the same columns.
-    with_status = trimmed.select(
-        "*",
-        parts["status"].alias("status"),
-        parts["reason"].alias("reason"),
-        (F.octet_length("_trimmed") > MAX_RECORD_BYTES).alias("oversized"),
-        *[parts[f.name].alias(f.name) for f in REVIEW_SCHEMA.fields],
+    trimmed = lines.withColumn("_trimmed", trim_outer(F.col(line_col))).withColumn(
+        "oversized", F.octet_length("_trimmed") > MAX_RECORD_BYTES
     )
-    return with_status.drop("_trimmed")
+    return classify_json(trimmed, "_trimmed").drop("_trimmed")
+
+
+def keep_status(classified: DataFrame, status: str, cols: list[str]) -> DataFrame:
+    """Rows of ``classified`` with the given status, projected to ``cols``.
+
+    Written as the explode of a one-element array that is null for other rows,
+    not as a filter: the optimizer pushes filters below the projections they
+    read, which would inline the JSON parse into the filter and parse every
+    row twice.  A generator keeps the status computed once per row.
+    """
+    picked = F.when(F.col("status") == status, F.array(F.struct(*[F.col(c) for c in cols])))
+    return classified.select(F.inline(picked))
 
 
 def valid_records(classified: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """The valid lines as typed review rows, with the columns in ``keep``."""
-    cols = list(keep or []) + [f.name for f in REVIEW_SCHEMA.fields]
-    return classified.where(F.col("status") == "valid").select(*cols)
+    return keep_status(classified, "valid", list(keep or []) + [f.name for f in REVIEW_SCHEMA.fields])
 
 
 def rejects(classified: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """The invalid lines with their raw text and reason."""
-    return classified.where(F.col("status") == "invalid").select(*keep, line_col, "reason")
+    return keep_status(classified, "invalid", [*keep, line_col, "reason"])
 
 
 def ingest_counts(classified: DataFrame) -> DataFrame:
