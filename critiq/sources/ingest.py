@@ -52,20 +52,17 @@ def _type_ok(name: str) -> Column:
     raise ValueError(name)
 
 
-def classify_json(df: DataFrame, text_col: str) -> DataFrame:
-    """Add ``status``, ``reason`` and the typed review fields for ``text_col``.
+def with_json_value(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``_w`` (the parse), ``_one`` (exactly one JSON value) and ``_obj`` (that value).
 
-    ``text_col`` must already be trimmed.  ``status`` is ``blank``, ``valid``
-    or ``invalid``; ``reason`` is null unless invalid; the fields are null
-    unless valid.  The parse runs once per row: each step below is its own
-    projection, so the variant is computed once and reused by reference.
+    ``text_col`` must already be trimmed.
     """
     text = F.col(text_col)
     wrapped = df.withColumn(
         "_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
     )
     w = F.col("_w")
-    located = wrapped.withColumn(
+    return wrapped.withColumn(
         "_one",
         F.coalesce(
             w.isNotNull()
@@ -74,6 +71,18 @@ def classify_json(df: DataFrame, text_col: str) -> DataFrame:
             F.lit(False),
         ),
     ).withColumn("_obj", F.try_variant_get(w, "$[0]", "variant"))
+
+
+def classify_json(df: DataFrame, text_col: str) -> DataFrame:
+    """Add ``status``, ``reason`` and the typed review fields for ``text_col``.
+
+    ``text_col`` must already be trimmed.  ``status`` is ``blank``, ``valid``
+    or ``invalid``; ``reason`` is null unless invalid; the fields are null
+    unless valid.  The parse runs once per row: each step below is its own
+    projection, so the variant is computed once and reused by reference.
+    """
+    text = F.col(text_col)
+    located = with_json_value(df, text_col)
     obj = F.col("_obj")
     typed = located.select(
         "*",
