@@ -17,28 +17,34 @@ from pyspark.sql import functions as F
 DATE_PATTERN = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}:\d{2}(\.\d+)?Z?)?$"
 
 
+# White space removed around dates: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def stripped(col: Column) -> Column:
     """``col`` without leading and trailing white space."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def is_blank(col: Column) -> Column:
     """True for an empty or white-space-only string; null for null."""
-    return col.rlike(r"^\s*$")
+    return stripped(col) == F.lit("")
 
 
 def _parts(date: Column) -> dict[str, Column]:
+    # Once the text matches DATE_PATTERN every field sits at a fixed position,
+    # so plain substrings read them; one regular-expression match per row.
     s = stripped(date)
     matched = s.rlike(DATE_PATTERN)
-    body = F.when(s.endswith("Z"), F.substring_index(s, "Z", 1)).otherwise(s)
-    has_time = F.length(body) > 10
-    year = F.substring(body, 1, 4).try_cast("int")
-    month = F.substring(body, 6, 2).try_cast("int")
-    day = F.substring(body, 9, 2).try_cast("int")
-    hour = F.when(has_time, F.substring(body, 12, 2).try_cast("int")).otherwise(0)
-    minute = F.when(has_time, F.substring(body, 15, 2).try_cast("int")).otherwise(0)
-    whole = F.when(has_time, F.substring(body, 18, 2)).otherwise(F.lit("00"))
-    fraction = F.rpad(F.substring(F.substring(body, 21, 1 << 20), 1, 6), 6, "0")
+    has_time = F.length(s) > 10
+    year = F.substring(s, 1, 4).try_cast("int")
+    month = F.substring(s, 6, 2).try_cast("int")
+    day = F.substring(s, 9, 2).try_cast("int")
+    hour = F.when(has_time, F.substring(s, 12, 2).try_cast("int")).otherwise(0)
+    minute = F.when(has_time, F.substring(s, 15, 2).try_cast("int")).otherwise(0)
+    whole = F.when(has_time, F.substring(s, 18, 2)).otherwise(F.lit("00"))
+    fraction = F.rpad(F.substring(F.substring_index(F.substring(s, 21, 1 << 20), "Z", 1), 1, 6), 6, "0")
     seconds = F.concat(whole, F.lit("."), fraction).try_cast("decimal(8,6)")
     ok = matched & (year >= 1) & (seconds < 60)
     ts = F.when(

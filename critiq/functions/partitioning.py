@@ -1,0 +1,19 @@
+"""Spreading small inputs over all cores before CPU-heavy per-row work."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks when it has fewer.
+
+    A Parquet file with a single row group is read by one task, and per-row
+    text work on it (tokenising, JSON parsing, scoring) would use one core.
+    Inputs that already have enough splits, as any large table does, pass
+    unchanged, so no shuffle is added at scale.  Static DataFrames only.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

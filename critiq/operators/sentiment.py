@@ -45,12 +45,11 @@ def _sign(x: Column) -> Column:
     return F.when(x > 0, 1.0).when(x < 0, -1.0).otherwise(0.0)
 
 
-def _in_list(w: Column, words) -> Column:
-    return F.coalesce(F.lower(w).isin(*words), F.lit(False))
+def _in_list(lw: Column, words) -> Column:
+    return F.coalesce(lw.isin(*words), F.lit(False))
 
 
-def _is_negation(w: Column) -> Column:
-    lw = F.lower(w)
+def _is_negation(lw: Column) -> Column:
     return F.coalesce(lw.isin(*S.NEGATIONS) | lw.endswith("n't"), F.lit(False))
 
 
@@ -69,24 +68,26 @@ def review_scores(
         words.alias("_words"),
         F.least(F.lit(4), F.length("text") - F.length(F.regexp_replace("text", "!", ""))).alias("_bangs"),
         (F.length("text") - F.length(F.regexp_replace("text", r"\?", ""))).alias("_asks"),
-    ).select(
+    ).withColumn("_lw", F.transform("_words", F.lower)).select(
         "*",
         (F.exists("_words", _is_caps) & F.exists("_words", lambda w: ~_is_caps(w))).alias("_mixed"),
-        F.array_position(F.transform("_words", F.lower), "but").alias("_but"),
+        F.array_position(F.col("_lw"), "but").alias("_but"),
     )
+    # Each word with its position and the three lower-cased words before it.
     context = F.transform(
         "_words",
         lambda w, i: F.struct(
             w.alias("w"),
+            F.get(F.col("_lw"), i).alias("lw"),
             (i + 1).alias("pos"),
-            F.get(F.col("_words"), i - 1).alias("p1"),
-            F.get(F.col("_words"), i - 2).alias("p2"),
-            F.get(F.col("_words"), i - 3).alias("p3"),
+            F.get(F.col("_lw"), i - 1).alias("p1"),
+            F.get(F.col("_lw"), i - 2).alias("p2"),
+            F.get(F.col("_lw"), i - 3).alias("p3"),
         ),
     )
     exploded = staged.select(
         *keep, "_rid", "_bangs", "_asks", "_mixed", "_but", F.explode_outer(context).alias("t")
-    ).select("*", F.lower("t.w").alias("_key"))
+    ).select("*", F.col("t.lw").alias("_key"))
     lex = lexicon_side(lexicon)
     joined = exploded.join(lex, exploded["_key"] == lex["lex_token"], "left")
 

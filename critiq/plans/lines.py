@@ -9,7 +9,7 @@ from critiq.sources.tables import read_table
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "review_lines")
+    return read_table(spark, data_dir, "review_lines", cpu_heavy=True)
 
 
 def raw_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,4 +10,4 @@ from critiq.streaming import publish
 
 def publish_review_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frame every line and deliver it to a sink that acknowledges everything."""
-    return publish.publish_lines(read_table(spark, data_dir, "review_lines"))
+    return publish.publish_lines(read_table(spark, data_dir, "review_lines", cpu_heavy=True))

@@ -18,12 +18,12 @@ BATCH_STORE = "review_analysis"
 
 
 def batch_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    reviews = read_reviews(spark, data_dir)
+    reviews = read_reviews(spark, data_dir, cpu_heavy=True)
     return report.batch_report(reviews, read_table(spark, data_dir, "sentiment_lexicon"))
 
 
 def raw_line_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = ingest.classify_lines(read_table(spark, data_dir, "review_lines"))
+    classified = ingest.classify_lines(read_table(spark, data_dir, "review_lines", cpu_heavy=True))
     records = ingest.valid_records(classified)
     return report.union_all(report.raw_line_report_parts(records, ingest.ingest_counts(classified)))
 

@@ -52,47 +52,47 @@ def approx_median_rating_by_business(spark: SparkSession, data_dir: str) -> Data
 
 
 def review_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.review_keywords(read_reviews(spark, data_dir))
+    return keywords.review_keywords(read_reviews(spark, data_dir, cpu_heavy=True))
 
 
 def keyword_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.keyword_counts(read_reviews(spark, data_dir))
+    return keywords.keyword_counts(read_reviews(spark, data_dir, cpu_heavy=True))
 
 
 def top_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keywords.top_keywords(read_reviews(spark, data_dir), k)
+    return keywords.top_keywords(read_reviews(spark, data_dir, cpu_heavy=True), k)
 
 
 def top_keywords_by_business(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keywords.top_keywords_by_business(read_reviews(spark, data_dir), k)
+    return keywords.top_keywords_by_business(read_reviews(spark, data_dir, cpu_heavy=True), k)
 
 
 def keyword_counts_by_year(spark: SparkSession, data_dir: str, min_count: int = 1) -> DataFrame:
-    return keywords.keyword_counts_by_year(read_reviews(spark, data_dir), min_count)
+    return keywords.keyword_counts_by_year(read_reviews(spark, data_dir, cpu_heavy=True), min_count)
 
 
 def keywords_by_label(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keywords.keywords_by_label(read_reviews(spark, data_dir), k)
+    return keywords.keywords_by_label(read_reviews(spark, data_dir, cpu_heavy=True), k)
 
 
 def approx_keyword_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return keywords.approx_keyword_vocabulary(read_reviews(spark, data_dir))
+    return keywords.approx_keyword_vocabulary(read_reviews(spark, data_dir, cpu_heavy=True))
 
 
 def approx_top_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    return keywords.approx_top_keywords(read_reviews(spark, data_dir), k)
+    return keywords.approx_top_keywords(read_reviews(spark, data_dir, cpu_heavy=True), k)
 
 
 def review_cue_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.review_cue_labels(read_reviews(spark, data_dir))
+    return labels.review_cue_labels(read_reviews(spark, data_dir, cpu_heavy=True))
 
 
 def cue_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.cue_label_counts(read_reviews(spark, data_dir))
+    return labels.cue_label_counts(read_reviews(spark, data_dir, cpu_heavy=True))
 
 
 def label_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    return labels.label_share_by_year(read_reviews(spark, data_dir))
+    return labels.label_share_by_year(read_reviews(spark, data_dir, cpu_heavy=True))
 
 
 def distinct_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,12 @@ def _lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.review_scores(read_reviews(spark, data_dir), _lexicon(spark, data_dir))
+    return sentiment.review_scores(read_reviews(spark, data_dir, cpu_heavy=True), _lexicon(spark, data_dir))
 
 
 def business_avg_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.business_avg_sentiment(read_reviews(spark, data_dir), _lexicon(spark, data_dir))
+    return sentiment.business_avg_sentiment(read_reviews(spark, data_dir, cpu_heavy=True), _lexicon(spark, data_dir))
 
 
 def lexicon_token_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment.lexicon_token_hits(read_reviews(spark, data_dir), _lexicon(spark, data_dir))
+    return sentiment.lexicon_token_hits(read_reviews(spark, data_dir, cpu_heavy=True), _lexicon(spark, data_dir))

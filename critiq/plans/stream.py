@@ -9,7 +9,7 @@ from critiq.streaming import analyses, decode
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "review_stream")
+    return read_table(spark, data_dir, "review_stream", cpu_heavy=True)
 
 
 def _decoded(spark: SparkSession, data_dir: str) -> DataFrame:

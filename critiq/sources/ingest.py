@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from critiq.functions.dates import WHITE_SPACE
 from critiq.schema import INTEGER_FIELDS, NUMBER_FIELDS, REVIEW_SCHEMA, STRING_FIELDS
 
 MAX_RECORD_BYTES = 1_048_576
@@ -32,7 +33,7 @@ _NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
 
 def trim_outer(col: Column) -> Column:
     """``col`` without leading and trailing spaces, tabs and line breaks."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.trim(col, F.lit(WHITE_SPACE))
 
 
 def _type_col(name: str) -> str:
@@ -205,7 +206,7 @@ def line_validation_audit(lines: DataFrame) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Distinct non-blank lines that occur at least twice, with copy counts."""
     return (
-        lines.where(~F.col("line").rlike(r"^\s*$"))
+        lines.where(trim_outer(F.col("line")) != F.lit(""))
         .groupBy("line")
         .agg(
             F.min("line_id").alias("first_line_id"),

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from critiq.functions.partitioning import spread
 from critiq.schema import REVIEW_SCHEMA
 
 
@@ -11,14 +12,19 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, cpu_heavy: bool = False) -> DataFrame:
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    With ``cpu_heavy`` the rows are spread over all cores when the file has
+    fewer splits than that (see ``critiq.functions.partitioning.spread``).
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if cpu_heavy else df
 
 
-def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_reviews(spark: SparkSession, data_dir: str, cpu_heavy: bool = False) -> DataFrame:
     """The typed review records (``business_reviews``)."""
-    return read_table(spark, data_dir, "business_reviews")
+    return read_table(spark, data_dir, "business_reviews", cpu_heavy)
 
 
 def read_review_json(spark: SparkSession, path: str) -> DataFrame:

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from critiq.functions.dates import utc_text
+from critiq.functions.partitioning import spread
 from critiq.functions.text import cue_label, has_business
 from critiq.operators.report import items, union_all
 from critiq.operators.results import CSV_WRITE_OPTIONS
@@ -123,9 +124,10 @@ class StreamReport:
         return f"{self.out}/state/{analysis}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of raw records (the stream record schema)."""
         spark = batch.sparkSession
         start = time.time()
-        classified = batch.persist()
+        classified = decode.classify_records(spread(batch)).persist()
         try:
             records = classified.count()
             if records == 0:
@@ -173,8 +175,7 @@ def run_stream_report(
     """Start the streaming job over a streaming DataFrame of raw records."""
     job = StreamReport(out_dir, k)
     writer = (
-        decode.classify_records(records)
-        .writeStream.foreachBatch(job.process)
+        records.writeStream.foreachBatch(job.process)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
     )

@@ -61,7 +61,7 @@ def test_final_result_equals_whole_stream(spark, split_stream, scratch):
 
     # Replaying a committed micro-batch rewrites the same rows.
     stream_schema_records = spark.read.parquet(src + "/part1")
-    report.StreamReport(out).process(decode.classify_records(stream_schema_records), 1)
+    report.StreamReport(out).process(stream_schema_records, 1)
     same_rows(rows_of_spark(report.current_report(spark, out)), got)
     log_rows = spark.read.parquet(out + "/run_log").count()
     assert log_rows == 3
