@@ -13,40 +13,33 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 20) ->
     when they are equal.  A value's bin is the number of inner edges
     ``lo + j*w`` (j = 1..bins-1) that are at most the value, which closes every
     bin below and the last one above.  All bins are returned, empty ones with
-    count 0; no values give no rows.  The range comes from one global
-    aggregate used as a scalar subquery, and the bins table has ``bins`` rows.
+    count 0; no values give no rows.  One global aggregate fetches the range
+    (three numbers) before the binning pass; the bins table has ``bins`` rows.
     """
     vals = values.select(F.col(value_col).cast("double").alias("v")).where(
         F.col("v").isNotNull() & ~F.isnan("v")
     )
-    lo0 = vals.select(F.min("v")).scalar()
-    hi0 = vals.select(F.max("v")).scalar()
-    lo = F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)
-    hi = F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)
-    width = (hi - lo) / F.lit(float(bins))
+    spark = values.sparkSession
+    bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not bounds["n"]:
+        return spark.createDataFrame([], "bin int, bin_lo double, bin_hi double, count bigint")
+    lo_v, hi_v = float(bounds["lo"]), float(bounds["hi"])
+    if lo_v == hi_v:
+        lo_v, hi_v = lo_v - 0.5, hi_v + 0.5
+    lo = F.lit(lo_v)
+    width = (F.lit(hi_v) - lo) / F.lit(float(bins))
     edges = F.sequence(F.lit(1), F.lit(bins - 1)) if bins > 1 else F.array().cast("array<int>")
     counted = (
-        vals.select("v", lo.alias("lo"), width.alias("w"))
-        .select(
-            F.size(
-                F.filter(edges, lambda j: F.col("lo") + j * F.col("w") <= F.col("v"))
-            ).alias("bin")
-        )
+        vals.select(F.size(F.filter(edges, lambda j: lo + j * width <= F.col("v"))).alias("bin"))
         .groupBy("bin")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    spark = values.sparkSession
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    nonempty = vals.select(F.count(F.lit(1))).scalar() > 0
-    return (
-        all_bins.where(nonempty)
-        .join(counted, "bin", "left")
-        .select(
-            "bin",
-            (lo + F.col("bin") * width).alias("bin_lo"),
-            (lo + (F.col("bin") + 1) * width).alias("bin_hi"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
-        )
+    return all_bins.join(F.broadcast(counted), "bin", "left").select(
+        "bin",
+        (lo + F.col("bin") * width).alias("bin_lo"),
+        (lo + (F.col("bin") + 1) * width).alias("bin_hi"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("count"),
     )
 
 
