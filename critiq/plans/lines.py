@@ -28,3 +28,8 @@ def line_validation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.repeated_lines(_lines(spark, data_dir))
+
+
+def line_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers of valid, invalid and blank lines, as the ingest step reports them."""
+    return ingest.ingest_counts(ingest.classify_lines(_lines(spark, data_dir)))

@@ -72,7 +72,16 @@ FROM review_lines WHERE NOT regexp_full_match(line, '\s*')
 GROUP BY line HAVING count(*) >= 2
 """
 
+LINE_INGEST_COUNTS_SQL = f"""
+WITH {CLASSIFIED_LINES}
+SELECT count(*) FILTER (WHERE cls = 'valid') AS valid,
+       count(*) FILTER (WHERE cls NOT IN ('valid', 'blank')) AS invalid,
+       count(*) FILTER (WHERE cls = 'blank') AS blank
+FROM c
+"""
+
 LINE_QUERY_SQL = {
+    "line_ingest_counts": LINE_INGEST_COUNTS_SQL,
     "raw_review_ingest": RAW_REVIEW_INGEST_SQL,
     "line_rejects": LINE_REJECTS_SQL,
     "line_validation_audit": LINE_VALIDATION_AUDIT_SQL,

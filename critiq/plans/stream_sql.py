@@ -140,7 +140,20 @@ SELECT partition_key, count(*) AS records, count(*) / (SELECT count(*) FROM revi
 FROM review_stream GROUP BY partition_key
 """
 
+STREAM_QUARANTINE_SQL = f"""
+WITH rec AS (SELECT *, try(decode(data)) AS txt FROM review_stream),
+t AS (SELECT *, regexp_replace(txt, '^\\s+|\\s+$', '', 'g') AS tl FROM rec),
+c AS (SELECT sequence_number, shard_id, arrival_ts, data,
+             CASE WHEN txt IS NULL THEN 'invalid_utf8'
+                  WHEN tl = '' OR NOT json_valid(tl) THEN 'not_json'
+                  WHEN json_type(tl) <> 'OBJECT' THEN 'not_object'
+                  WHEN NOT ({_type_checks('tl')}) THEN 'bad_type' END AS reason
+      FROM t)
+SELECT sequence_number, shard_id, arrival_ts, reason, data FROM c WHERE reason IS NOT NULL
+"""
+
 STREAM_QUERY_SQL = {
+    "stream_quarantine": STREAM_QUARANTINE_SQL,
     "stream_decoded_reviews": STREAM_DECODED_REVIEWS_SQL,
     "stream_trending_keywords": STREAM_TRENDING_KEYWORDS_SQL,
     "stream_trending_keywords_per_window": STREAM_TRENDING_KEYWORDS_PER_WINDOW_SQL,
