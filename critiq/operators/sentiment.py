@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from critiq.functions import sentiment as S
+from critiq.functions.dates import WHITE_SPACE
 from critiq.functions.text import has_business, word_tokens
 
 # Lexicons up to this many rows are broadcast; larger ones are shuffle-joined.
@@ -32,13 +33,14 @@ def lexicon_side(lexicon: DataFrame, token_col: str = "token", valence_col: str
     return lex
 
 
-def _word(piece: Column) -> Column:
-    stripped = F.regexp_replace(piece, r"^[\p{P}\p{S}]+|[\p{P}\p{S}]+$", "")
-    return F.when(F.length(stripped) > 0, stripped).otherwise(piece)
-
-
-def _is_caps(w: Column) -> Column:
-    return (F.upper(w) == w) & (F.lower(w) != w)
+# Punctuation and symbols at the start of a white-space separated piece (when
+# a letter, digit or other character follows) or at its end (when one
+# precedes); a piece made only of punctuation, such as an emoticon, is kept.
+# Java looks behind one UTF-16 unit, so surrogates are excluded there: a
+# mark after an emoji counts as following a symbol, as it does after "♥".
+_OUTER_PUNCTUATION = (
+    r"(?<=^|\s)[\p{P}\p{S}]+(?=[^\s\p{P}\p{S}])|(?<=[^\s\p{P}\p{S}\p{Cs}])[\p{P}\p{S}]+(?=\s|$)"
+)
 
 
 def _sign(x: Column) -> Column:
@@ -53,62 +55,83 @@ def _is_negation(lw: Column) -> Column:
     return F.coalesce(lw.isin(*S.NEGATIONS) | lw.endswith("n't"), F.lit(False))
 
 
+def _split_words(text: Column) -> Column:
+    t = F.trim(text, F.lit(WHITE_SPACE))
+    return F.when(t == "", F.array().cast("array<string>")).otherwise(F.split(t, r"\s+"))
+
+
+def _shifted(words: Column, n: Column, by: int) -> Column:
+    """``words`` moved ``by`` places right, padded with nulls, cut to length ``n``."""
+    pad = F.array(*[F.lit(None).cast("string")] * by)
+    return F.slice(F.concat(pad, F.slice(words, 1, F.greatest(n - by, F.lit(0)))), 1, n)
+
+
 def review_scores(
     reviews: DataFrame,
     lexicon: DataFrame,
     keep: list[str] | None = None,
 ) -> DataFrame:
-    """One row per review row: the columns in ``keep`` and ``sentiment`` in [-1, 1]."""
+    """One row per review row: the columns in ``keep`` and ``sentiment`` in [-1, 1].
+
+    Only native array functions are used (no lambdas), so every step runs in
+    generated code.  The three word arrays of a text (as written, upper- and
+    lower-cased) line up because case mapping never adds white space.
+    """
     keep = list(keep or ["review_id", "business_id"])
-    pieces = F.filter(F.split(F.col("text"), r"\s+"), lambda p: F.length(p) > 0)
-    words = F.transform(pieces, _word)
+    clean = F.regexp_replace(F.col("text"), _OUTER_PUNCTUATION, "")
     staged = reviews.select(
         *keep,
         F.monotonically_increasing_id().alias("_rid"),
-        words.alias("_words"),
+        _split_words(clean).alias("_w"),
+        _split_words(F.upper(clean)).alias("_u"),
+        _split_words(F.lower(clean)).alias("_l"),
         F.least(F.lit(4), F.length("text") - F.length(F.regexp_replace("text", "!", ""))).alias("_bangs"),
         (F.length("text") - F.length(F.regexp_replace("text", r"\?", ""))).alias("_asks"),
-    ).withColumn("_lw", F.transform("_words", F.lower)).select(
-        "*",
-        (F.exists("_words", _is_caps) & F.exists("_words", lambda w: ~_is_caps(w))).alias("_mixed"),
-        F.array_position(F.col("_lw"), "but").alias("_but"),
-    )
-    # Each word with its position and the three lower-cased words before it.
-    context = F.transform(
-        "_words",
-        lambda w, i: F.struct(
-            w.alias("w"),
-            F.get(F.col("_lw"), i).alias("lw"),
-            (i + 1).alias("pos"),
-            F.get(F.col("_lw"), i - 1).alias("p1"),
-            F.get(F.col("_lw"), i - 2).alias("p2"),
-            F.get(F.col("_lw"), i - 3).alias("p3"),
-        ),
+    ).withColumn("_n", F.size("_w"))
+    n = F.col("_n")
+    zipped = F.arrays_zip(
+        F.col("_w").alias("w"),
+        F.col("_u").alias("u"),
+        F.col("_l").alias("lw"),
+        F.when(n > 0, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>")).alias("pos"),
+        _shifted(F.col("_l"), n, 1).alias("p1"),
+        _shifted(F.col("_l"), n, 2).alias("p2"),
+        _shifted(F.col("_l"), n, 3).alias("p3"),
     )
     exploded = staged.select(
-        *keep, "_rid", "_bangs", "_asks", "_mixed", "_but", F.explode_outer(context).alias("t")
-    ).select("*", F.col("t.lw").alias("_key"))
+        *keep, "_rid", "_bangs", "_asks", "_n",
+        F.array_position(F.col("_l"), "but").alias("_but"),
+        F.explode_outer(zipped).alias("t"),
+    )
     lex = lexicon_side(lexicon)
-    joined = exploded.join(lex, exploded["_key"] == lex["lex_token"], "left")
+    joined = exploded.join(lex, exploded["t.lw"] == lex["lex_token"], "left")
 
     v = F.col("valence")
     sign = _sign(v)
-    adjusted = v + F.when(_is_caps(F.col("t.w")) & F.col("_mixed"), sign * S.CAPS_BOOST).otherwise(0.0)
+    word = F.col("t.w")
+    is_caps = (F.col("t.u") == word) & (F.col("t.lw") != word)
+    boosted = v
     for prev, weight in zip(("t.p1", "t.p2", "t.p3"), S.DISTANCE_WEIGHTS):
         p = F.col(prev)
-        adjusted = adjusted + F.when(_in_list(p, S.BOOSTERS), sign * S.BOOST * weight).when(
+        boosted = boosted + F.when(_in_list(p, S.BOOSTERS), sign * S.BOOST * weight).when(
             _in_list(p, S.DAMPENERS), -sign * S.BOOST * weight
         ).otherwise(0.0)
+    scale = F.lit(1.0)
     for prev in ("t.p1", "t.p2", "t.p3"):
-        adjusted = adjusted * F.when(_is_negation(F.col(prev)), S.NEGATION_SCALE).otherwise(1.0)
+        scale = scale * F.when(_is_negation(F.col(prev)), S.NEGATION_SCALE).otherwise(1.0)
     but = F.col("_but")
-    adjusted = adjusted * F.when(but > 0, F.when(F.col("t.pos") < but, S.BEFORE_BUT).when(
+    scale = scale * F.when(but > 0, F.when(F.col("t.pos") < but, S.BEFORE_BUT).when(
         F.col("t.pos") > but, S.AFTER_BUT).otherwise(1.0)).otherwise(1.0)
+    hit = v.isNotNull()
 
-    summed = joined.groupBy("_rid", *keep, "_bangs", "_asks").agg(
-        F.coalesce(F.sum(F.when(v.isNotNull(), adjusted)), F.lit(0.0)).alias("_s")
+    summed = joined.groupBy("_rid", *keep, "_bangs", "_asks", "_n").agg(
+        F.coalesce(F.sum(F.when(hit, boosted * scale)), F.lit(0.0)).alias("_base"),
+        F.coalesce(F.sum(F.when(hit & is_caps, sign * S.CAPS_BOOST * scale)), F.lit(0.0)).alias("_caps"),
+        F.count(F.when(is_caps, 1)).alias("_ncaps"),
     )
-    s = F.col("_s")
+    # Capitals count only in mixed-case text: some words, not all, in capitals.
+    mixed = (F.col("_ncaps") > 0) & (F.col("_ncaps") < F.col("_n"))
+    s = F.col("_base") + F.when(mixed, F.col("_caps")).otherwise(0.0)
     asks = F.col("_asks")
     punct = F.coalesce(F.col("_bangs"), F.lit(0)) * S.EXCLAMATION_BOOST + F.when(
         asks > 3, S.QUESTION_CAP
