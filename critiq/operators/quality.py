@@ -62,3 +62,25 @@ def date_format_audit(reviews: DataFrame) -> DataFrame:
         .groupBy("date_class")
         .agg(F.count(F.lit(1)).alias("count"), F.min("date").alias("example"))
     )
+
+
+def clean_reviews(
+    reviews: DataFrame,
+    missing_stars: float | None = None,
+    missing_text: str | None = None,
+    require_business: bool = False,
+) -> DataFrame:
+    """Fill or drop missing review fields, as a job's rules ask.
+
+    ``missing_stars`` replaces absent or null stars (0.0 reproduces the
+    single-pass job), ``missing_text`` replaces null text, and
+    ``require_business`` drops rows whose business id is null or empty.
+    """
+    out = reviews
+    if missing_stars is not None:
+        out = out.withColumn("stars", F.coalesce(F.col("stars"), F.lit(float(missing_stars))))
+    if missing_text is not None:
+        out = out.withColumn("text", F.coalesce(F.col("text"), F.lit(missing_text)))
+    if require_business:
+        out = out.where(F.col("business_id").isNotNull() & (F.col("business_id") != ""))
+    return out

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from critiq.functions.dates import with_review_time
 from critiq.functions.text import has_business
 from critiq.operators.keywords import top_keywords
+from critiq.operators.quality import clean_reviews
 from critiq.operators.sentiment import review_scores
 
 
@@ -27,11 +28,8 @@ def yearly_sums(reviews: DataFrame, missing_stars: float | None = None) -> DataF
 
     With ``missing_stars`` set, absent or null stars count as that value.
     """
-    stars = F.col("stars") if missing_stars is None else F.coalesce(F.col("stars"), F.lit(float(missing_stars)))
-    timed = with_review_time(
-        reviews.where(has_business(F.col("business_id"))).select("business_id", stars.alias("stars"), "date"),
-        year_col="year",
-    )
+    cleaned = clean_reviews(reviews, missing_stars=missing_stars, require_business=True)
+    timed = with_review_time(cleaned.select("business_id", "stars", "date"), year_col="year")
     return timed.groupBy("business_id", "year").agg(
         F.sum("stars").alias("s"), F.count("stars").alias("n")
     )

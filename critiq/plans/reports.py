@@ -12,6 +12,7 @@ from critiq.operators import report, results
 from critiq.operators.runlog import throughput
 from critiq.schema import REVIEW_SCHEMA
 from critiq.sources import ingest
+from critiq.sources.sinks import write_csv
 from critiq.sources.tables import read_reviews, read_table
 
 BATCH_STORE = "review_analysis"
@@ -60,7 +61,7 @@ def run_batch_report(
     for name, part in report.batch_report_parts(reviews, lexicon, k).items():
         t0 = time.time()
         items = part.persist()
-        items.write.mode("overwrite").options(**results.CSV_WRITE_OPTIONS).csv(f"{out_dir}/{name}")
+        write_csv(items, f"{out_dir}/{name}")
         written.append(items)
         logs.append(_log_row(spark, name, record_count, time.time() - t0))
     puts = report.union_all({str(i): w for i, w in enumerate(written)}).select(
@@ -100,9 +101,7 @@ def run_raw_line_report(spark: SparkSession, lines: DataFrame, out_dir: str, k:
         log = []
         for name, part in report.raw_line_report_parts(records, counts, k).items():
             t0 = time.time()
-            part.coalesce(1).write.mode("overwrite").options(**results.CSV_WRITE_OPTIONS).csv(
-                f"{out_dir}/{name}"
-            )
+            write_csv(part, f"{out_dir}/{name}", single_file=True)
             latency = time.time() - t0
             log.append(
                 {

@@ -234,3 +234,11 @@ def run_window_ratings(
         .trigger(availableNow=True)
         .start()
     )
+
+
+def current_store_items(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stream result store: for every item, the value of its latest batch."""
+    puts = spark.read.parquet(f"{out_dir.rstrip('/')}/store")
+    return puts.groupBy("analysis_type", "key").agg(
+        F.max_by("value", "batch").alias("value"), F.max("batch").alias("batch_id")
+    )

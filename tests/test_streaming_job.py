@@ -49,6 +49,10 @@ def test_final_result_equals_whole_stream(spark, split_stream, scratch):
     _run(spark, src, out, ck)
     got = rows_of_spark(report.current_report(spark, out))
     same_rows(got, rows_of_spark(_expected(records)))
+    store = {(r.analysis_type, r.key): r.value for r in report.current_store_items(spark, out).collect()}
+    for t, k, v in got:
+        if t != "trending_keywords":
+            assert store[(t, k)] == v
     batches = {r.batch_id for r in spark.read.parquet(out + "/run_log").collect()}
     assert batches == {0, 1, 2}
     for name in report.ANALYSES:
