@@ -17,4 +17,8 @@ SELECT line_id, status,
 FROM c
 """
 
-PUBLISH_QUERY_SQL = {"publish_review_stream": PUBLISH_REVIEW_STREAM_SQL}
+# Incremental publishing ends with the same report as one uninterrupted run.
+PUBLISH_QUERY_SQL = {
+    "publish_review_stream": PUBLISH_REVIEW_STREAM_SQL,
+    "resumable_publish": PUBLISH_REVIEW_STREAM_SQL,
+}

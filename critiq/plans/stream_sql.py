@@ -33,7 +33,8 @@ _TOKENS = (
 # Decoded review rows of the stream (records that are valid UTF-8 JSON objects
 # with well-typed review fields).
 DECODED = f"""
-rec AS (SELECT *, regexp_replace(try(decode(data)), '^\\s+|\\s+$', '', 'g') AS tl FROM review_stream),
+raw AS (SELECT *, regexp_replace(try(decode(data)), '^\\s+|\\s+$', '', 'g') AS t0 FROM review_stream),
+rec AS (SELECT *, CASE WHEN t0 <> '' AND json_valid(t0) AND json_type(t0) = 'OBJECT' THEN t0 END AS tl FROM raw),
 dec AS (
   SELECT sequence_number, shard_id, partition_key, arrival_ts,
          json_extract_string(tl, '$.review_id') AS review_id,
@@ -140,6 +141,18 @@ SELECT partition_key, count(*) AS records, count(*) / (SELECT count(*) FROM revi
 FROM review_stream GROUP BY partition_key
 """
 
+STREAM_REVIEW_REPORT_SQL = f"""
+WITH {DECODED}, {_PAIRS},
+top AS (SELECT * FROM pairs ORDER BY count DESC, window_start, keyword LIMIT 5)
+SELECT 'trending_keywords' AS analysis_type, strftime(window_start, '%Y-%m-%d %H:%M:%S') || '_' || keyword AS key,
+       CAST(count AS VARCHAR) AS value FROM top
+UNION ALL
+SELECT 'realtime_ratings', business_id, CAST(avg(stars) AS VARCHAR) FROM decoded WHERE {_WITH_BIZ} GROUP BY business_id
+UNION ALL
+SELECT 'sentiment_counts', business_id || '_' || label, CAST(count(*) AS VARCHAR)
+FROM (SELECT business_id, {_label('text')} AS label FROM decoded WHERE {_WITH_BIZ}) GROUP BY business_id, label
+"""
+
 STREAM_QUARANTINE_SQL = f"""
 WITH rec AS (SELECT *, try(decode(data)) AS txt FROM review_stream),
 t AS (SELECT *, regexp_replace(txt, '^\\s+|\\s+$', '', 'g') AS tl FROM rec),
@@ -152,6 +165,8 @@ c AS (SELECT sequence_number, shard_id, arrival_ts, data,
 SELECT sequence_number, shard_id, arrival_ts, reason, data FROM c WHERE reason IS NOT NULL
 """
 
+STREAM_JOB_SQL = {"stream_review_report": STREAM_REVIEW_REPORT_SQL}
+
 STREAM_QUERY_SQL = {
     "stream_quarantine": STREAM_QUARANTINE_SQL,
     "stream_decoded_reviews": STREAM_DECODED_REVIEWS_SQL,

@@ -8,7 +8,11 @@ from pyspark.sql import functions as F
 from critiq.sources.tables import read_table
 from critiq.streaming import analyses, decode, report
 
-from .compare import rows_of_spark, same_rows
+from critiq.plans import streaming_jobs
+from critiq.plans.stream_sql import STREAM_JOB_SQL
+
+from .compare import rows_of_duck, rows_of_spark, same_rows
+from .conftest import duck_for
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +73,14 @@ def test_final_result_equals_whole_stream(spark, split_stream, scratch):
     same_rows(rows_of_spark(report.current_report(spark, out)), got)
     log_rows = spark.read.parquet(out + "/run_log").count()
     assert log_rows == 3
+
+
+def _parsed(rows):
+    return [(t, k, None if v is None else float(v)) for t, k, v in rows]
+
+
+def test_registered_job_matches_sql(spark):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = rows_of_spark(streaming_jobs.stream_review_report(spark, data))
+    want = rows_of_duck(duck_for(data), STREAM_JOB_SQL["stream_review_report"])
+    same_rows(_parsed(got), _parsed(want))
