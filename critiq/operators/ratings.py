@@ -131,3 +131,19 @@ def approx_median_rating_by_business(reviews: DataFrame, accuracy: int = 10000)
         F.percentile_approx("stars", 0.5, accuracy).alias("median_stars"),
         F.count("stars").alias("rated"),
     )
+
+
+def business_rating_trend(yearly: DataFrame) -> DataFrame:
+    """Least-squares slope of each business's yearly mean ratings over its rated years.
+
+    ``yearly`` is the output of ``rating_by_business_year``.  Businesses rated
+    in fewer than two years get a null slope.  Positive slopes mark improving
+    businesses, negative ones declining businesses.
+    """
+    rated = yearly.where(F.col("avg_rating").isNotNull())
+    return rated.groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("rated_years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.regr_slope("avg_rating", F.col("year").cast("double")).alias("slope_per_year"),
+    )

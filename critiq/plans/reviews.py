@@ -115,3 +115,7 @@ def rating_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> Data
 def trend_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
     yearly = ratings.rating_by_business_year(read_reviews(spark, data_dir))
     return equal_width_histogram(yearly, "avg_rating", bins)
+
+
+def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.business_rating_trend(ratings.rating_by_business_year(read_reviews(spark, data_dir)))

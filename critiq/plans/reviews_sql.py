@@ -79,6 +79,15 @@ SELECT business_id, year, prev_year, avg_rating, prev_avg_rating, avg_rating - p
 FROM l WHERE prev_year IS NOT NULL
 """
 
+BUSINESS_RATING_TREND_SQL = f"""
+WITH {_TIMED},
+y AS (SELECT business_id, CAST(year(event_ts) AS INTEGER) AS year, avg(stars) AS avg_rating
+      FROM timed WHERE {_WITH_BIZ} AND event_ts IS NOT NULL GROUP BY 1, 2)
+SELECT business_id, count(*) AS rated_years, min(year) AS first_year, max(year) AS last_year,
+       regr_slope(avg_rating, CAST(year AS DOUBLE)) AS slope_per_year
+FROM y WHERE avg_rating IS NOT NULL GROUP BY business_id
+"""
+
 BUSINESS_REVIEW_PROFILE_SQL = f"""
 WITH {_TIMED}
 SELECT business_id, count(*) AS reviews, count(stars) AS rated,
@@ -223,6 +232,7 @@ REVIEW_QUERY_SQL = {
     "rating_by_business_month": RATING_BY_BUSINESS_MONTH_SQL,
     "rating_year_over_year": RATING_YEAR_OVER_YEAR_SQL,
     "business_review_profile": BUSINESS_REVIEW_PROFILE_SQL,
+    "business_rating_trend": BUSINESS_RATING_TREND_SQL,
     "distinct_business_count": DISTINCT_BUSINESS_COUNT_SQL,
     "review_keywords": REVIEW_KEYWORDS_SQL,
     "keyword_counts": KEYWORD_COUNTS_SQL,
