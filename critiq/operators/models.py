@@ -6,7 +6,7 @@ naive Bayes.  Both fitting steps are single distributed aggregations (term
 document frequencies, then per-class term counts), so training cost grows
 linearly with the data and never gathers reviews in one place; only the
 vocabulary and the class-by-term table, bounded by ``vocab_size``, reach the
-driver.
+driver program.
 
 Held-out rows are those whose review_id starts with an upper-case letter A to
 M, one row per distinct review_id; the model learns from the other rows and
