@@ -79,8 +79,7 @@ def _parsed(rows):
     return [(t, k, None if v is None else float(v)) for t, k, v in rows]
 
 
-def test_registered_job_matches_sql(spark):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    got = rows_of_spark(streaming_jobs.stream_review_report(spark, data))
-    want = rows_of_duck(duck_for(data), STREAM_JOB_SQL["stream_review_report"])
+def test_registered_job_matches_sql(spark, data_dir):
+    got = rows_of_spark(streaming_jobs.stream_review_report(spark, data_dir))
+    want = rows_of_duck(duck_for(data_dir), STREAM_JOB_SQL["stream_review_report"])
     same_rows(_parsed(got), _parsed(want))
