@@ -8,7 +8,8 @@ and hands each micro-batch to ``StreamReport.process``, which
 * merges the batch's partial counts into cumulative state tables
   ``state/<analysis>/batch=<id>``, each version derived from the latest
   earlier one, so results accumulate over the whole stream and do not depend
-  on how records split into micro-batches;
+  on how records split into micro-batches (trending keywords keep their state
+  per window day, see ``TrendingState``);
 * writes the batch's three results under ``<analysis>/batch_<id>`` and its
   result items under ``store/batch=<id>``;
 * logs count, latency and throughput under ``run_log/batch=<id>``.
@@ -36,6 +37,7 @@ from critiq.operators.results import CSV_WRITE_OPTIONS
 from critiq.streaming import analyses, decode
 
 ANALYSES = ("trending_keywords", "realtime_ratings", "sentiment_counts")
+TRENDING = "trending_keywords"
 STATE_KEYS = {
     "trending_keywords": ["window_start", "window_end", "keyword"],
     "realtime_ratings": ["business_id"],
@@ -84,7 +86,7 @@ def latest_state(spark: SparkSession, path: str, before: int | None = None) -> D
 
 
 def result_frames(state: dict[str, DataFrame], k: int) -> dict[str, DataFrame]:
-    """The three results from cumulative state."""
+    """The three results from cumulative state (trending keywords: the kept top pairs)."""
     return {
         "trending_keywords": analyses.top_pairs(state["trending_keywords"], k),
         "realtime_ratings": state["realtime_ratings"].select(
@@ -113,6 +115,56 @@ def result_items(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def _utc_day(ts: F.Column) -> F.Column:
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd")
+
+
+class TrendingState:
+    """Cumulative (window, token) counts, partitioned by the window's UTC day.
+
+    Below ``root``: ``days/batch=<b>/day=<d>`` holds the counts of day ``d`` as
+    of batch ``b``, written only for the days batch ``b`` touched;
+    ``manifest/batch=<b>`` maps every day to the batch holding its latest
+    counts; ``top/batch=<b>`` keeps the ``k`` largest pairs overall.  Counts
+    only grow, so the new top pairs are the largest of the previous top pairs
+    and the touched days' new counts.  Work per batch follows the days it
+    touches, not the size of the whole state, and every version is written
+    under its own batch id, so a replayed batch rewrites the same files.
+    """
+
+    def __init__(self, root: str, k: int):
+        self.root = root
+        self.k = k
+
+    def merge(self, spark: SparkSession, partial: DataFrame, batch_id: int) -> DataFrame:
+        part = partial.withColumn("day", _utc_day(F.col("window_start")))
+        days = [r[0] for r in part.select("day").distinct().collect()]
+        manifest = latest_state(spark, f"{self.root}/manifest", batch_id)
+        prev = None
+        if manifest is not None and days:
+            held = manifest.where(F.col("day").isin(days)).collect()
+            paths = [f"{self.root}/days/batch={r.version}/day={r.day}" for r in held]
+            if paths:
+                prev = spark.read.parquet(*paths)
+        merged = merge_state(prev, part.drop("day"), TRENDING)
+        merged.withColumn("day", _utc_day(F.col("window_start"))).write.mode("overwrite").partitionBy(
+            "day"
+        ).parquet(f"{self.root}/days/batch={batch_id}")
+        touched = spark.createDataFrame([(d, batch_id) for d in days], "day string, version long")
+        kept = None if manifest is None else manifest.where(~F.col("day").isin(days)).select("day", "version")
+        new_manifest = touched if kept is None else kept.unionByName(touched)
+        new_manifest.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
+        current = spark.read.parquet(f"{self.root}/days/batch={batch_id}").drop("day")
+        prev_top = latest_state(spark, f"{self.root}/top", batch_id)
+        cols = STATE_KEYS[TRENDING] + ["count"]
+        pool = current.select(*cols)
+        if prev_top is not None:
+            pool = pool.unionByName(prev_top.select(*cols))
+        best = pool.groupBy(*STATE_KEYS[TRENDING]).agg(F.max("count").alias("count"))
+        analyses.top_pairs(best, self.k).write.mode("overwrite").parquet(f"{self.root}/top/batch={batch_id}")
+        return spark.read.parquet(f"{self.root}/top/batch={batch_id}")
+
+
 class StreamReport:
     """Per-batch processing of the streaming job, writing below ``out_dir``."""
 
@@ -123,6 +175,9 @@ class StreamReport:
     def state_path(self, analysis: str) -> str:
         return f"{self.out}/state/{analysis}"
 
+    def trending(self) -> TrendingState:
+        return TrendingState(self.state_path(TRENDING), self.k)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of raw records (the stream record schema)."""
         spark = batch.sparkSession
@@ -141,6 +196,9 @@ class StreamReport:
             for name, partial in batch_partials(decoded).items():
                 partial = partial.persist()
                 touched[name] = partial
+                if name == TRENDING:
+                    state[name] = self.trending().merge(spark, partial, batch_id)
+                    continue
                 merged = merge_state(latest_state(spark, self.state_path(name), batch_id), partial, name)
                 merged.write.mode("overwrite").parquet(f"{self.state_path(name)}/batch={batch_id}")
                 state[name] = spark.read.parquet(f"{self.state_path(name)}/batch={batch_id}")
@@ -191,7 +249,8 @@ def current_report(spark: SparkSession, out_dir: str, k: int = 5) -> DataFrame:
     job = StreamReport(out_dir, k)
     state = {}
     for name in ANALYSES:
-        latest = latest_state(spark, job.state_path(name))
+        path = f"{job.state_path(name)}/top" if name == TRENDING else job.state_path(name)
+        latest = latest_state(spark, path)
         if latest is None:
             return spark.createDataFrame([], "analysis_type string, key string, value string")
         state[name] = latest
