@@ -260,9 +260,10 @@ def current_report(spark: SparkSession, out_dir: str, k: int = 5) -> DataFrame:
 def window_ratings_with_watermark(decoded: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Mean rating per business and 5-minute window of review time.
 
-    The watermark trails the largest review time seen by ``delay``; records
-    older than the watermark are dropped and a window is emitted once the
-    watermark passes its end, so state stays bounded on an endless stream.
+    The watermark trails the largest review time seen by ``delay``.  A window
+    is emitted once the watermark passes its end, and records for windows that
+    ended before the watermark of the previous micro-batch are dropped, so
+    state stays bounded on an endless stream.
     """
     return (
         decoded.where(has_business(F.col("business_id")) & F.col("event_ts").isNotNull())
