@@ -23,6 +23,7 @@ change nothing.  Progress is checkpointed by Structured Streaming.
 from __future__ import annotations
 
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -178,47 +179,73 @@ class StreamReport:
     def trending(self) -> TrendingState:
         return TrendingState(self.state_path(TRENDING), self.k)
 
+    def _merge(self, spark: SparkSession, name: str, partial: DataFrame, batch_id: int) -> DataFrame:
+        if name == TRENDING:
+            return self.trending().merge(spark, partial, batch_id)
+        merged = merge_state(latest_state(spark, self.state_path(name), batch_id), partial, name)
+        merged.write.mode("overwrite").parquet(f"{self.state_path(name)}/batch={batch_id}")
+        return spark.read.parquet(f"{self.state_path(name)}/batch={batch_id}")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of raw records (the stream record schema)."""
+        """Handle one micro-batch of raw records (the stream record schema).
+
+        The quarantine, the three state merges and the result writes are
+        independent Spark jobs; they are submitted from a few driver threads so
+        that they run side by side.
+        """
         spark = batch.sparkSession
         start = time.time()
         classified = decode.classify_records(spread(batch)).persist()
+        touched: dict[str, DataFrame] = {}
         try:
             records = classified.count()
             if records == 0:
                 return
-            decode.quarantine(classified).write.mode("overwrite").parquet(
-                f"{self.out}/quarantine/batch_{batch_id}"
-            )
             decoded = decode.decoded_reviews(classified)
-            state = {}
-            touched = {}
-            for name, partial in batch_partials(decoded).items():
-                partial = partial.persist()
-                touched[name] = partial
-                if name == TRENDING:
-                    state[name] = self.trending().merge(spark, partial, batch_id)
-                    continue
-                merged = merge_state(latest_state(spark, self.state_path(name), batch_id), partial, name)
-                merged.write.mode("overwrite").parquet(f"{self.state_path(name)}/batch={batch_id}")
-                state[name] = spark.read.parquet(f"{self.state_path(name)}/batch={batch_id}")
-            current = result_frames(state, self.k)
-            # Per-batch folders hold the keys this batch changed, at their new values.
-            for name in ("realtime_ratings", "sentiment_counts"):
-                current[name] = current[name].join(
-                    touched[name].select(*STATE_KEYS[name]), STATE_KEYS[name], "left_semi"
+            touched = {name: p.persist() for name, p in batch_partials(decoded).items()}
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                quarantined = pool.submit(
+                    lambda: decode.quarantine(classified).write.mode("overwrite").parquet(
+                        f"{self.out}/quarantine/batch_{batch_id}"
+                    )
+                )
+                merges = {
+                    name: pool.submit(self._merge, spark, name, partial, batch_id)
+                    for name, partial in touched.items()
+                }
+                state = {name: f.result() for name, f in merges.items()}
+                quarantined.result()
+                current = result_frames(state, self.k)
+                # Per-batch folders hold the keys this batch changed, at their new values.
+                for name in ("realtime_ratings", "sentiment_counts"):
+                    current[name] = current[name].join(
+                        touched[name].select(*STATE_KEYS[name]), STATE_KEYS[name], "left_semi"
+                    )
+                writes = [
+                    pool.submit(
+                        lambda n=name, df=df: df.write.mode("overwrite")
+                        .options(**CSV_WRITE_OPTIONS)
+                        .csv(f"{self.out}/{n}/batch_{batch_id}")
+                    )
+                    for name, df in current.items()
+                ]
+                writes.append(
+                    pool.submit(
+                        lambda: result_items(current).write.mode("overwrite").parquet(
+                            f"{self.out}/store/batch={batch_id}"
+                        )
+                    )
                 )
-            for name, df in current.items():
-                df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{self.out}/{name}/batch_{batch_id}")
-            result_items(current).write.mode("overwrite").parquet(f"{self.out}/store/batch={batch_id}")
+                for f in writes:
+                    f.result()
             latency = time.time() - start
             spark.createDataFrame(
                 [(f"Batch {batch_id} Total", batch_id, records, latency, records / latency if latency > 0 else 0.0)],
                 "task string, batch_id long, processed_count long, latency_s double, throughput double",
             ).write.mode("overwrite").parquet(f"{self.out}/run_log/batch={batch_id}")
+        finally:
             for partial in touched.values():
                 partial.unpersist()
-        finally:
             classified.unpersist()
 
 
