@@ -13,7 +13,10 @@ from __future__ import annotations
 import argparse
 import importlib
 
+from pyspark.sql import SparkSession
+
 from critiq.session import build_session
+from critiq.sources.sinks import write_csv
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -28,19 +31,18 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, function_name = args.query.rpartition(".")
     query = getattr(importlib.import_module(f"critiq.plans.{module_name}"), function_name)
+    existing = SparkSession.getActiveSession()
     spark = build_session(app_name=f"critiq {args.query}", master=args.master)
     result = query(spark, args.data_dir)
     if args.out:
-        writer = result.write.mode("overwrite")
         if args.csv:
-            from critiq.sources.sinks import write_csv
-
             write_csv(result, args.out)
         else:
-            writer.parquet(args.out)
+            result.write.mode("overwrite").parquet(args.out)
     if args.show or not args.out:
         result.show(args.show or 20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
 
 
 if __name__ == "__main__":
