@@ -3,8 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from critiq.llm import ngram_join
+from critiq.llm import bpe_codec, mixing, ngram_join, pseudonyms, quality, secret_scan, token_counts
+from critiq.llm.storage import new_folder
+from critiq.llm.vocab import tokenizer_file
+
+#: Key of the pseudonyms; a real deployment passes its own secret.
+PSEUDONYM_KEY = "corpus"
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,3 +20,50 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90% of their three-word sequences."""
     return ngram_join.jaccard_groups(_documents(spark, folder), words=3, percent=90)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and the keep-or-drop verdict of every document."""
+    docs = _documents(spark, folder)
+    model = quality.train_line_model(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    return quality.quality_report(docs, model)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens that stand in documents."""
+    return secret_scan.secret_report(_documents(spark, folder))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of every document, with a count cache that starts empty."""
+    return token_counts.count_tokens(
+        _documents(spark, folder),
+        tokenizer=tokenizer_file("word_bpe_49k.json"),
+        cache=new_folder(spark, "token-counts"),
+        words_apart=True,
+    )
+
+
+def document_round_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return bpe_codec.round_trip_digests(_documents(spark, folder), tokenizer_file("byte_bpe_50k.json"))
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with pseudonyms in place of personal data."""
+    return pseudonyms.pseudonymise(_documents(spark, folder), key=PSEUDONYM_KEY)
+
+
+def mix_documents(docs: DataFrame) -> DataFrame:
+    """Documents mixed by register, language and source.
+
+    Prose gets four times the weight of markup. Languages and sources weigh the
+    square root of their tokens, which raises small ones.
+    """
+    levels = {"register": mixing.register_of(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
+    return mixing.mix_sources(docs, levels, mixing.word_count(F.col("text")), weights={"prose": 4, "markup": 1}, power=0.5)
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of a training mixture, with their epoch and order in it."""
+    return mix_documents(_documents(spark, folder)).select("doc_id", "lang", "source", "mix_epoch", "mix_order")

@@ -96,7 +96,7 @@ class WordCounter:
     costs less than a call for each; words that hold the mark are encoded alone.
     """
 
-    LIMIT = 400_000
+    LIMIT = 1_500_000
     MARK = "\x01"
     _SPACE = re.compile("[\t\n\v\f\r]")
 
