@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from critiq.llm import bpe_codec, mixing, ngram_join, pseudonyms, quality, secret_scan, token_counts
+from critiq.llm import bpe_codec, html_text, mixing, nearest, ngram_join, pseudonyms, quality, secret_scan, token_counts, token_shards
 from critiq.llm.storage import new_folder
 from critiq.llm.vocab import tokenizer_file
 
@@ -67,3 +67,23 @@ def mix_documents(docs: DataFrame) -> DataFrame:
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a training mixture, with their epoch and order in it."""
     return mix_documents(_documents(spark, folder)).select("doc_id", "lang", "source", "mix_epoch", "mix_order")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth vector, by integer products."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet")
+    vectors = table.select(F.col("vec_id").alias("id"), nearest.scaled(F.col("embedding")).alias("v"))
+    found = nearest.top_k(vectors.where("id % 100 = 0"), vectors, k=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    return html_text.extract_text(spark.read.parquet(f"{folder}/pages.parquet"), columns=["page_id", "url"])
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as shuffled token sequences; returns their index."""
+    return token_shards.write_shards(
+        _documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken"), new_folder(spark, "shards")
+    )
