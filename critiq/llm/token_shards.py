@@ -1,6 +1,7 @@
 """Token sequences written in training order to shards of fixed-size records.
 
-Texts are cut into sequences of equal length. A keyed permutation gives each of
+Each task joins its texts, with an end token after each, and cuts the stream into
+sequences of equal length; only a task's last one may be shorter. A keyed permutation gives each of
 the N sequences its own slot from 0 to N - 1: a Feistel network over the next
 power of four, walked on until the value falls below N. Slots are cut into shards
 by range, and a task writes whole shards, so a trainer reads sequentially and
@@ -19,8 +20,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.fs
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from critiq.llm.storage import keep, new_folder
 from critiq.llm.vocab import load_ranks
@@ -55,30 +58,52 @@ def _slot_column(index: Column, total: int, seed: int) -> Column:
     return place(index)
 
 
+@F.arrow_udf(T.BinaryType())
+def _packed(tokens: pa.Array) -> pa.Array:
+    """Compressed sequences; the shuffle's own codec gains little on them."""
+    pack = zstandard.ZstdCompressor(level=3)
+    return pa.array([pack.compress(t) for t in tokens.to_pylist()], pa.binary())
+
+
 def token_sequences(docs: DataFrame, ranks: str, length: int) -> DataFrame:
-    """Texts as sequences of up to ``length`` tokens, numbered within each text."""
+    """The texts as full sequences of ``length`` tokens (``tokens``, 16-bit).
+
+    ``doc_ids`` lists the documents with tokens in the sequence, in order. The
+    end token is the first id after the vocabulary.
+    """
     source = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, part int, n_tokens int, tokens binary"
+    id_type = source.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_ranks(ranks)
+        rest, rest_ids = np.zeros(0, "<u2"), []
+
+        def rows(cut: list) -> pa.RecordBatch:
+            ids, tokens = zip(*cut)
+            columns = [pa.array(ids), pa.array([len(t) for t in tokens], pa.int32()), pa.array([t.tobytes() for t in tokens], pa.binary())]
+            return pa.RecordBatch.from_arrays(columns, names=["doc_ids", "n_tokens", "tokens"])
+
         for batch in batches:
             for k in range(0, len(batch), 500):
-                at, part, size, tokens = [], [], [], []
-                for row, text in enumerate(batch.column(1).slice(k, 500).to_pylist()):
-                    ids = np.array(encoding.encode_ordinary(text), dtype="<u2")
-                    for number, start in enumerate(range(0, len(ids), length)):
-                        piece = ids[start : start + length]
-                        at.append(k + row)
-                        part.append(number)
-                        size.append(len(piece))
-                        tokens.append(piece.tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(at, pa.int64())), pa.array(part, pa.int32()), pa.array(size, pa.int32()), pa.array(tokens, pa.binary())],
-                    names=["doc_id", "part", "n_tokens", "tokens"],
-                )
-
-    return source.mapInArrow(run, schema)
+                cut = []
+                for doc_id, text in zip(*(batch.column(c).slice(k, 500).to_pylist() for c in (0, 1))):
+                    ids = encoding.encode_ordinary(text)
+                    if not ids:
+                        continue
+                    rest = np.concatenate([rest, np.array([*ids, encoding.n_vocab], "<u2")])
+                    rest_ids = [*rest_ids, doc_id]
+                    full = len(rest) // length
+                    for number in range(full):
+                        cut.append((rest_ids if number == 0 else [doc_id], rest[number * length : (number + 1) * length]))
+                    if full:
+                        rest = rest[full * length :]
+                        rest_ids = [doc_id] if len(rest) else []
+                if cut:
+                    yield rows(cut)
+        if len(rest):
+            yield rows([(rest_ids, rest)])
+
+    return source.mapInArrow(run, f"doc_ids array<{id_type}>, n_tokens int, tokens binary")
 
 
 def _open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -93,7 +118,7 @@ def _write_shard(folder: str, shard: int, sizes: list[int], tokens: list[bytes],
     draft = f"{root}/.draft-{shard:08d}-{uuid.uuid4().hex}"
     with store.open_output_stream(draft) as out:
         for size, piece in zip(sizes, tokens):
-            out.write((size.to_bytes(2, "little") + piece).ljust(stride, b"\0"))
+            out.write((size.to_bytes(2, "little") + zstandard.decompress(piece)).ljust(stride, b"\0"))
     store.move(draft, name)
 
 
@@ -121,9 +146,9 @@ def write_shards(
     """Write all texts as shuffled token sequences below ``folder``.
 
     ``ranks`` is a vocabulary of fewer than 65,536 tokens. Returns the index:
-    ``slot``, ``shard``, ``doc_id``, ``part`` (number of the sequence within its
-    text) and ``n_tokens``. Null and empty texts have no tokens and no slot. Rows
-    with equal ids are texts of their own. Without sequences, no file is written.
+    ``slot``, ``shard``, ``doc_ids`` (documents with tokens in the sequence) and
+    ``n_tokens``. Null and empty texts have no tokens and appear nowhere. Rows with
+    equal ids are texts of their own. Without sequences, no file is written.
     """
     staged = token_sequences(docs, ranks, length).withColumn("__at", F.monotonically_increasing_id())
     path = new_folder(docs.sparkSession, "sequences")
@@ -141,10 +166,10 @@ def write_shards(
     shards = max(1, -(-total // per_shard))
     store, root = _open_folder(folder)
     store.create_dir(root, recursive=True)
-    ordered = placed.select("slot", "shard", "doc_id", "part", "n_tokens", "tokens")
+    ordered = placed.select("slot", "shard", "doc_ids", "n_tokens", _packed("tokens").alias("tokens"))
     ordered = ordered.repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
-    kind = staged.schema["doc_id"].dataType.simpleString()
-    written = ordered.mapInArrow(_writer(folder, length, per_shard), f"slot long, shard int, doc_id {kind}, part int, n_tokens int")
+    kind = staged.schema["doc_ids"].dataType.simpleString()
+    written = ordered.mapInArrow(_writer(folder, length, per_shard), f"slot long, shard int, doc_ids {kind}, n_tokens int")
     return keep(written, "index")
 
 
