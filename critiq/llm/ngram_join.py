@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from critiq.llm.arrow import with_text_columns
 from critiq.llm.graph import connected_components
-from critiq.llm.storage import keep
+from critiq.llm.storage import keep, sent_if_small
 from critiq.llm.words import TextBatch, mix
 
 #: Documents in one row tile of a block.
@@ -237,6 +237,7 @@ def jaccard_groups(
         "copies",
         F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"),
     )
+    picked = sent_if_small(keep(picked, "picked"))
     # A set whose documents all lack an id is read through its null-id rows.
     texts = source.join(picked, source.id.eqNullSafe(picked.id)).drop(picked.id)
     columns = ["expected", "block", "tiles", "copies", "tile"]
@@ -283,7 +284,8 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     row = F.struct("doc_id", "__text_key")
     first = found.where("doc_id = component_id").groupBy("component_id").agg(F.min(row).alias("first"))
     gone = found.join(first, "component_id").where(~row.eqNullSafe(F.col("first")))
-    gone = keep(gone.select(F.col("doc_id").alias("__id"), F.col("__text_key").alias("__key")).distinct(), "gone")
+    gone = gone.select(F.col("doc_id").alias("__id"), F.col("__text_key").alias("__key")).distinct()
+    gone = sent_if_small(keep(gone, "gone"))
     keyed = docs.withColumn("__text_key", text_key)
     same = keyed.doc_id.eqNullSafe(gone["__id"]) & (keyed["__text_key"] == gone["__key"])
     left = keyed.join(gone, same, "left_anti")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from critiq.session import shared_dir
 
@@ -22,3 +23,16 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+#: Rows of a few numbers that may be sent to every executor, about 50 MB.
+SMALL_ROWS = 500_000
+
+
+def sent_if_small(kept: DataFrame) -> DataFrame:
+    """A kept table of narrow rows, to be broadcast in joins if it is small.
+
+    Texts on the other side then need no shuffle. Larger tables are left to a
+    shuffled join.
+    """
+    return F.broadcast(kept) if kept.count() <= SMALL_ROWS else kept
