@@ -92,12 +92,18 @@ def date_class(date: Column) -> Column:
     )
 
 
-def utc_text(ts: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Format an instant as UTC wall-clock text, whatever the session zone."""
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+def utc_day(ts: Column) -> Column:
+    """The UTC date of an instant as ``yyyy-MM-dd``, whatever the session zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int")).cast("string")
 
 
-def utc_from_text(text: Column, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
-    """Parse UTC wall-clock text into an instant, whatever the session zone."""
-    local = F.try_to_timestamp(text, F.lit(fmt))
-    return F.from_utc_timestamp(local, F.current_timezone())
+def utc_text(ts: Column) -> Column:
+    """An instant as ``yyyy-MM-dd HH:mm:ss`` in UTC, whatever the session zone."""
+    second = F.pmod(F.unix_seconds(ts), F.lit(86400))
+    clock = [F.floor(second / 3600), F.floor(second / 60) % 60, second % 60]
+    return F.concat(utc_day(ts), F.lit(" "), F.concat_ws(":", *[F.lpad(c.cast("string"), 2, "0") for c in clock]))
+
+
+def utc_from_text(text: Column) -> Column:
+    """The instant of ``yyyy-MM-dd HH:mm:ss`` UTC text, whatever the session zone."""
+    return F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyy-MM-dd HH:mm:ss Z"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from critiq.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order``, numbered from 1.
@@ -65,6 +67,16 @@ def dense_index(df: DataFrame, index_col: str = "index") -> DataFrame:
     )
 
 
+def sorted_partitions(df: DataFrame, order: list[Column], partitions: int) -> DataFrame:
+    """``df`` sorted across and within partitions that stay as they are.
+
+    The rows are written to the checkpoint folder: positions and offsets that
+    are computed from them later must see one and the same partitioning.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
+
+
 def global_rank(
     df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None
 ) -> DataFrame:
@@ -74,6 +86,5 @@ def global_rank(
     ``dense_index`` adds the partition offsets.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ranked = dense_index(ordered, "_index")
+    ranked = dense_index(sorted_partitions(df, order, n), "_index")
     return ranked.withColumn(rank_col, (F.col("_index") + 1).cast("int")).drop("_index")

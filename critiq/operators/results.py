@@ -69,11 +69,11 @@ def parse_items(items: DataFrame) -> DataFrame:
     """
     t = F.col("analysis_type")
     key = F.col("key")
-    last_head = F.regexp_extract(key, r"^(.*)_[^_]*$", 1)
-    last_tail = F.regexp_extract(key, r"^.*_([^_]*)$", 1)
+    last_head = F.regexp_extract(key, r"(?s)^(.*)_[^_]*$", 1)
+    last_tail = F.regexp_extract(key, r"(?s)^.*_([^_]*)$", 1)
     has_us = key.contains("_")
     first_head = F.substring_index(key, "_", 1)
-    first_tail = F.regexp_extract(key, r"^[^_]*_(.*)$", 1)
+    first_tail = F.regexp_extract(key, r"(?s)^[^_]*_(.*)$", 1)
     business = (
         F.when(t.isin("avg_rating", "sentiment", "realtime_ratings"), key)
         .when(t.isin("temporal_trends", "sentiment_counts") & has_us, last_head)

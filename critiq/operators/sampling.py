@@ -21,7 +21,7 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from critiq.functions.ranking import dense_index
+from critiq.functions.ranking import dense_index, sorted_partitions
 
 MIB = 1_048_576
 DEFAULT_TARGETS_MIB = (512, 1024, 2048, 3072, 5120)
@@ -29,10 +29,15 @@ BLOCK = 1 << 20
 
 
 def candidates(lines: DataFrame) -> DataFrame:
-    """line_id, the line without trailing white space, its draw size and dense index."""
+    """line_id, the line without trailing white space, its draw size and dense index.
+
+    Lines are numbered in the order of ``line_id``, so equal seeds draw equal
+    lines however the input is stored.
+    """
     trimmed = lines.select("line_id", F.regexp_replace("line", r"\s+$", "").alias("text"))
     sized = trimmed.select("line_id", (F.octet_length("text") + 1).alias("size"))
-    return dense_index(sized, "idx")
+    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return dense_index(sorted_partitions(sized, [F.col("line_id")], parts), "idx")
 
 
 def _draws(cands: DataFrame, n: int, count: int, target_mib: int, seed: int) -> DataFrame:

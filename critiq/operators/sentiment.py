@@ -21,16 +21,10 @@ from critiq.functions import sentiment as S
 from critiq.functions.dates import WHITE_SPACE
 from critiq.functions.text import has_business, word_tokens
 
-# Lexicons up to this many rows are broadcast; larger ones are shuffle-joined.
-LEXICON_BROADCAST_ROWS = 2_000_000
-
 
 def lexicon_side(lexicon: DataFrame, token_col: str = "token", valence_col: str = "mean_valence") -> DataFrame:
-    """The lexicon as (token, valence), broadcast when its row count is within bounds."""
-    lex = lexicon.select(F.col(token_col).alias("lex_token"), F.col(valence_col).alias("valence"))
-    if lex.count() <= LEXICON_BROADCAST_ROWS:
-        return F.broadcast(lex)
-    return lex
+    """The lexicon as (token, valence); Spark broadcasts it if it is small."""
+    return lexicon.select(F.col(token_col).alias("lex_token"), F.col(valence_col).alias("valence"))
 
 
 # Punctuation and symbols at the start of a white-space separated piece (when

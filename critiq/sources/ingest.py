@@ -27,6 +27,10 @@ MAX_RECORD_BYTES = 1_048_576
 _END_MARK_JSON = '"\\u0000end-of-line\\u0000"'
 _END_MARK = "\u0000end-of-line\u0000"
 
+# The JSON reader's own limits would reject long or nested valid lines.  Depth
+# stays limited, as each level takes a part of the task's stack.
+_NO_LIMITS = {"maxStringLen": "2147483647", "maxNestingDepth": "3000", "maxNumLen": "2147483647"}
+
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
 
@@ -40,6 +44,16 @@ def _type_col(name: str) -> str:
     return f"_t_{name}"
 
 
+def _is_object(value: Column) -> Column:
+    return F.try_variant_get(value, "$", "map<string,variant>").isNotNull()
+
+
+def _type_of(value: Column) -> Column:
+    """The JSON type of a value, without looking into objects and arrays."""
+    nested = _is_object(value) | F.try_variant_get(value, "$", "array<variant>").isNotNull()
+    return F.when(nested, F.lit("NESTED")).otherwise(F.schema_of_variant(value))
+
+
 def _type_ok(name: str) -> Column:
     t = F.col(_type_col(name))
     absent = t.isNull() | (t == "VOID")
@@ -56,12 +70,12 @@ def _type_ok(name: str) -> Column:
 def with_json_value(df: DataFrame, text_col: str) -> DataFrame:
     """Add ``_w`` (the parse), ``_one`` (exactly one JSON value) and ``_obj`` (that value).
 
-    ``text_col`` must already be trimmed.
+    ``text_col`` must already be trimmed.  Of a repeated key, the last value
+    counts; the session setting that allows this is switched on.
     """
-    text = F.col(text_col)
-    wrapped = df.withColumn(
-        "_w", F.try_parse_json(F.concat(F.lit("["), text, F.lit("," + _END_MARK_JSON + "]")))
-    )
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.concat(F.lit("["), F.col(text_col), F.lit("," + _END_MARK_JSON + "]"))
+    wrapped = df.withColumn("_w", F.from_json(text, "variant", _NO_LIMITS))
     w = F.col("_w")
     return wrapped.withColumn(
         "_one",
@@ -87,9 +101,9 @@ def classify_json(df: DataFrame, text_col: str) -> DataFrame:
     obj = F.col("_obj")
     typed = located.select(
         "*",
-        F.schema_of_variant(obj).alias("_t_top"),
+        _is_object(obj).alias("_t_top"),
         *[
-            F.schema_of_variant(F.try_variant_get(obj, f"$.{f.name}", "variant")).alias(_type_col(f.name))
+            _type_of(F.try_variant_get(obj, f"$.{f.name}", "variant")).alias(_type_col(f.name))
             for f in REVIEW_SCHEMA.fields
         ],
     )
@@ -100,7 +114,7 @@ def classify_json(df: DataFrame, text_col: str) -> DataFrame:
     reason = (
         F.when(text == F.lit(""), F.lit(None).cast("string"))
         .when(~F.col("_one"), F.lit("not_json"))
-        .when(~F.coalesce(F.col("_t_top").startswith("OBJECT"), F.lit(False)), F.lit("not_object"))
+        .when(~F.coalesce("_t_top", F.lit(False)), F.lit("not_object"))
         .when(~F.coalesce(types_ok, F.lit(False)), F.lit("bad_type"))
     )
     reasoned = typed.withColumn("reason", reason)

@@ -14,6 +14,6 @@ def write_csv(df: DataFrame, path: str, header: bool = True, single_file: bool =
     ``critiq.operators.results.CSV_READ_OPTIONS``.  ``single_file`` writes one
     part file through one task; use it only for small results.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     opts = {**CSV_WRITE_OPTIONS, "header": "true" if header else "false"}
     out.write.mode("overwrite").options(**opts).csv(path)

@@ -30,8 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from critiq.functions.dates import utc_text
-from critiq.functions.partitioning import spread
+from critiq.functions.dates import utc_day, utc_text
 from critiq.functions.text import cue_label, has_business
 from critiq.operators.report import items, union_all
 from critiq.operators.results import CSV_WRITE_OPTIONS
@@ -44,6 +43,11 @@ STATE_KEYS = {
     "realtime_ratings": ["business_id"],
     "sentiment_counts": ["business_id", "label"],
 }
+STATE_TYPES = {
+    "trending_keywords": "window_start timestamp, window_end timestamp, keyword string, count long",
+    "realtime_ratings": "business_id string, s double, n long",
+    "sentiment_counts": "business_id string, label string, count long",
+}
 STATE_SUMS = {
     "trending_keywords": ["count"],
     "realtime_ratings": ["s", "n"],
@@ -76,7 +80,9 @@ def latest_state(spark: SparkSession, path: str, before: int | None = None) -> D
     """The newest state version below ``before`` (any version when None)."""
     try:
         versions = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     if before is not None:
         versions = versions.where(F.col("batch") < before)
@@ -116,10 +122,6 @@ def result_items(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def _utc_day(ts: F.Column) -> F.Column:
-    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd")
-
-
 class TrendingState:
     """Cumulative (window, token) counts, partitioned by the window's UTC day.
 
@@ -138,7 +140,7 @@ class TrendingState:
         self.k = k
 
     def merge(self, spark: SparkSession, partial: DataFrame, batch_id: int) -> DataFrame:
-        part = partial.withColumn("day", _utc_day(F.col("window_start")))
+        part = partial.withColumn("day", utc_day(F.col("window_start")))
         days = [r[0] for r in part.select("day").distinct().collect()]
         manifest = latest_state(spark, f"{self.root}/manifest", batch_id)
         prev = None
@@ -148,14 +150,15 @@ class TrendingState:
             if paths:
                 prev = spark.read.parquet(*paths)
         merged = merge_state(prev, part.drop("day"), TRENDING)
-        merged.withColumn("day", _utc_day(F.col("window_start"))).write.mode("overwrite").partitionBy(
+        merged.withColumn("day", utc_day(F.col("window_start"))).write.mode("overwrite").partitionBy(
             "day"
         ).parquet(f"{self.root}/days/batch={batch_id}")
         touched = spark.createDataFrame([(d, batch_id) for d in days], "day string, version long")
         kept = None if manifest is None else manifest.where(~F.col("day").isin(days)).select("day", "version")
         new_manifest = touched if kept is None else kept.unionByName(touched)
         new_manifest.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
-        current = spark.read.parquet(f"{self.root}/days/batch={batch_id}").drop("day")
+        # A batch without dated words leaves a folder without files.
+        current = spark.read.schema(merged.schema).parquet(f"{self.root}/days/batch={batch_id}")
         prev_top = latest_state(spark, f"{self.root}/top", batch_id)
         cols = STATE_KEYS[TRENDING] + ["count"]
         pool = current.select(*cols)
@@ -195,7 +198,7 @@ class StreamReport:
         """
         spark = batch.sparkSession
         start = time.time()
-        classified = decode.classify_records(spread(batch)).persist()
+        classified = decode.classify_records(batch).persist()
         touched: dict[str, DataFrame] = {}
         try:
             records = classified.count()
@@ -278,9 +281,7 @@ def current_report(spark: SparkSession, out_dir: str, k: int = 5) -> DataFrame:
     for name in ANALYSES:
         path = f"{job.state_path(name)}/top" if name == TRENDING else job.state_path(name)
         latest = latest_state(spark, path)
-        if latest is None:
-            return spark.createDataFrame([], "analysis_type string, key string, value string")
-        state[name] = latest
+        state[name] = spark.createDataFrame([], STATE_TYPES[name]) if latest is None else latest
     return result_items(result_frames(state, k))
 
 
