@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Bytes of text handled at once; one longer text is handled alone.
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 20
 
 _TEXT = "__text"
 

@@ -26,7 +26,7 @@ from critiq.llm.words import TextBatch
 ROLL = 4
 CHUNK_WORDS = 192
 #: Characters of chunks that a task remembers.
-REMEMBER = 24_000_000
+REMEMBER = 8_000_000
 
 _FIRST_WORD = re.compile(r"\s*\S+")
 _LAST_WORD = re.compile(r"\s*\S+\s*\Z")
@@ -35,10 +35,11 @@ _LAST_WORD = re.compile(r"\s*\S+\s*\Z")
 @dataclass
 class Chunk:
     text: str
-    ids: list[int]
-    #: The outermost words with their ids, or None if they cannot be told apart.
-    head: tuple[str, list[int]] | None = None
-    tail: tuple[str, list[int]] | None = None
+    #: Token ids in four bytes each; lists of ids would take nine times as much.
+    ids: np.ndarray
+    #: The outermost words with their numbers of ids, or None if they cannot be told apart.
+    head: tuple[str, int] | None = None
+    tail: tuple[str, int] | None = None
 
 
 class ChunkEncoder:
@@ -50,8 +51,8 @@ class ChunkEncoder:
         self.joins: dict[tuple[str, str], bool] = {}
         self.held = self.encoded = 0
 
-    def _encode(self, text: str) -> list[int]:
-        return self.encoding.encode(text, allowed_special="all")
+    def _encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
 
     def _chunk(self, text: str) -> Chunk:
         ids = self._encode(text)
@@ -62,12 +63,12 @@ class ChunkEncoder:
         last = _LAST_WORD.search(last, max(0, last.rstrip().rfind(" ")))
         if first:
             part = self._encode(first[0])
-            if ids[: len(part)] == part:
-                chunk.head = first[0], part
+            if np.array_equal(ids[: len(part)], part):
+                chunk.head = first[0], len(part)
         if last:
             part = self._encode(last[0])
-            if ids[-len(part) :] == part:
-                chunk.tail = last[0], part
+            if np.array_equal(ids[-len(part) :], part):
+                chunk.tail = last[0], len(part)
         return chunk
 
     def _remembered(self, text: str) -> Chunk:
@@ -85,12 +86,13 @@ class ChunkEncoder:
             return False
         key = left.tail[0], right.head[0]
         if key not in self.joins:
-            if len(self.joins) > 100_000:
+            if len(self.joins) > 20_000:
                 self.joins.clear()
-            self.joins[key] = self._encode(key[0] + key[1]) == left.tail[1] + right.head[1]
+            apart = np.concatenate([left.ids[-left.tail[1] :], right.ids[: right.head[1]]])
+            self.joins[key] = np.array_equal(self._encode(key[0] + key[1]), apart)
         return self.joins[key]
 
-    def encode(self, parts: list[str]) -> list[int]:
+    def encode(self, parts: list[str]) -> np.ndarray:
         """Ids of the text that ``parts`` make up."""
         done: list[Chunk] = []
         for part in parts:
@@ -98,7 +100,7 @@ class ChunkEncoder:
             while done and not self._agree(done[-1], chunk):
                 chunk = self._chunk(done.pop().text + chunk.text)
             done.append(chunk)
-        return [i for chunk in done for i in chunk.ids]
+        return np.concatenate([np.zeros(0, np.int32), *[chunk.ids for chunk in done]])
 
 
 def cut_texts(column: pa.Array) -> list[list[str]]:
@@ -125,7 +127,7 @@ def _round_trip(tokenizer: str):
         def compute(column: pa.Array) -> list:
             sizes, digests, decoded = [], [], []
             for parts in cut_texts(column):
-                ids = encoder.encode(parts)
+                ids = encoder.encode(parts).tolist()
                 sizes.append(len(ids))
                 digests.append(hashlib.sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest())
                 text = encoding.decode_bytes(ids).decode("utf-8", errors="replace")

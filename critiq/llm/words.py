@@ -71,7 +71,7 @@ class TextBatch:
     @functools.cached_property
     def _sums(self) -> np.ndarray:
         """Running sums of byte codes times powers; differences identify spans."""
-        size = 1 << max(21, int(len(self.data) + 1).bit_length())
+        size = 1 << max(20, int(len(self.data) + 1).bit_length())
         self._power, self._back = _power_tables(size)
         codes = (_LOWER_CODES if self._lower else _CODES)[self.data]
         codes *= self._power[: len(codes)]
