@@ -3,8 +3,8 @@
 The scorer follows the rule-based valence method of Hutto and Gilbert (VADER,
 ICWSM 2014): sum the lexicon valence of the words of a text, adjusted for
 intensifiers, negation, capitals, contrast and punctuation, and squash the sum
-into [-1, 1].  The word lists below are a small default of our own and can be
-replaced by arguments.
+into [-1, 1].  The word lists below are a shortened form of those published with
+VADER (C.J. Hutto, MIT licence).
 """
 
 from __future__ import annotations

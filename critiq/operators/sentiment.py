@@ -8,7 +8,7 @@ negations), by ALL CAPS in mixed-case text and by a contrasting "but".  The sum
 per review grows with '!' and '?' and is mapped to ``s / sqrt(s*s + 15)``.
 Texts without lexicon words, and null texts, score 0.0.
 
-The scores follow the published method with our own word lists; they are not
+The scores follow the published method with shortened word lists; they are not
 expected to equal any other implementation's scores digit for digit.
 """
 
