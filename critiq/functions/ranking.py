@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from critiq.session import ensure_checkpoint_dir
+from critiq.session import materialised
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -73,8 +73,7 @@ def sorted_partitions(df: DataFrame, order: list[Column], partitions: int) -> Da
     The rows are written to the checkpoint folder: positions and offsets that
     are computed from them later must see one and the same partitioning.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.repartitionByRange(partitions, *order).sortWithinPartitions(*order).checkpoint()
+    return materialised(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
 
 
 def global_rank(

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from critiq.session import shared_dir
+from critiq.session import job_dir
 from critiq.sources.tables import table_path
 from critiq.streaming import decode, report
 
 
 def stream_review_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Run the streaming job over ``review_stream`` and return its final items."""
-    root = f"{shared_dir(spark)}/stream-report-{uuid.uuid4().hex}"
+    root = job_dir(spark, "stream-report")
     records = decode.read_record_stream(spark, table_path(data_dir, "review_stream"), max_files_per_trigger=1)
-    query = report.run_stream_report(records, f"{root}/out", f"{root}/checkpoint", k)
-    query.awaitTermination()
+    jobs = [
+        report.run_stream_report(records, f"{root}/out", f"{root}/checkpoint", k),
+        report.run_quarantine(records, f"{root}/quarantine", f"{root}/quarantine-checkpoint"),
+    ]
+    for job in jobs:
+        job.awaitTermination()
     return report.current_report(spark, f"{root}/out", k)

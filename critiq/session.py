@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; callers may override any of them.
 DEFAULT_CONF = {
@@ -52,3 +54,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path
+
+
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job`` below the shared folder."""
+    return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, for steps that read it more than once."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

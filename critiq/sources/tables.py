@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from critiq.schema import REVIEW_SCHEMA
+from critiq.sources.ingest import classify_lines, valid_records
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,10 +22,11 @@ def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_review_json(spark: SparkSession, path: str) -> DataFrame:
-    """Review JSON Lines read with the fixed nine-field schema.
+    """The valid reviews of JSON Lines files at any Hadoop URI, with the fixed nine fields."""
+    return valid_records(classify_lines(spark.read.text(path).withColumnRenamed("value", "line")))
 
-    Works on any Hadoop URI.  Malformed lines give all-null rows, as Spark's
-    permissive mode does; use ``critiq.sources.ingest`` to quarantine them
-    instead.
-    """
-    return spark.read.schema(REVIEW_SCHEMA).json(path)
+
+def stream_path(path: str) -> str:
+    """``path`` as a file stream takes it: one Parquet file becomes a glob that matches it alone."""
+    folder, _, name = path.rpartition("/")
+    return f"{folder}/{{{name}}}" if folder and name.endswith(".parquet") else path

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from critiq.functions.dates import review_time
 from critiq.schema import REVIEW_FIELDS, STREAM_RECORD_SCHEMA
 from critiq.sources.ingest import classify_json, keep_status, trim_outer
+from critiq.sources.tables import stream_path
 
 META = ["sequence_number", "shard_id", "partition_key", "arrival_ts"]
 
@@ -64,16 +65,12 @@ def read_record_stream(
     ``fmt`` and ``options`` select any streaming source; for connectors such as
     a Kinesis source the path is ignored and the options name the stream.  For
     file sources, ``path`` may be one file: it is read through a glob that
-    matches exactly that file, with its folder as the base path.
+    matches exactly that file.
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt in ("parquet", "json", "csv", "orc", "text"):
         reader = reader.schema(STREAM_RECORD_SCHEMA)
-        if path.endswith(".parquet") and "/" in path:
-            folder, name = path.rsplit("/", 1)
-            reader = reader.option("basePath", folder)
-            path = f"{folder}/{{{name}}}"
-        return reader.load(path)
+        return reader.load(stream_path(path))
     return reader.load()

@@ -1,105 +1,102 @@
 """The streaming review job: trending keywords, ratings and label counts.
 
-One Structured Streaming query reads the record stream from its oldest record
-and hands each micro-batch to ``StreamReport.process``, which
-
-* decodes the batch once (persisted) and skips it when it is empty;
-* quarantines undecodable records under ``quarantine/batch_<id>``;
-* merges the batch's partial counts into cumulative state tables
-  ``state/<analysis>/batch=<id>``, each version derived from the latest
-  earlier one, so results accumulate over the whole stream and do not depend
-  on how records split into micro-batches (trending keywords keep their state
-  per window day, see ``TrendingState``);
-* writes the batch's three results under ``<analysis>/batch_<id>`` and its
-  result items under ``store/batch=<id>``;
-* logs count, latency and throughput under ``run_log/batch=<id>``.
-
-Every output of batch ``b`` lives in folders named for ``b`` and is written
-with overwrite, and state ``b`` is computed from the versions before ``b``
-only, so a replayed micro-batch rewrites the same rows: restarts and replays
-change nothing.  Progress is checkpointed by Structured Streaming.
+One Structured Streaming query reads the record stream from its oldest record.
+Every record becomes a few countable facts, and one grouped aggregation in
+update mode sums them over the whole stream.  Its totals live in Spark's state
+store, so results do not depend on how records split into micro-batches, and a
+batch costs what its own keys cost, however long the stream has run.
+
+Each micro-batch hands the keys it changed, at their new totals, to
+``StreamReport.process``, which writes them under ``<analysis>/batch_<id>``,
+puts them into the result store under ``store/batch=<id>`` and logs the batch.
+A replayed batch gets the same totals and overwrites the same folders.
+
+Undecodable records go to their own folder by ``run_quarantine``, a second
+query without state.
 """
 
 from __future__ import annotations
 
 import time
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from critiq.functions.dates import utc_day, utc_text
-from critiq.functions.text import cue_label, has_business
+from critiq.functions.dates import utc_text
+from critiq.functions.text import cue_label, has_business, word_tokens
 from critiq.operators.report import items, union_all
 from critiq.operators.results import CSV_WRITE_OPTIONS
+from critiq.sources.results import ItemStore, put_items
 from critiq.streaming import analyses, decode
 
 ANALYSES = ("trending_keywords", "realtime_ratings", "sentiment_counts")
-TRENDING = "trending_keywords"
-STATE_KEYS = {
-    "trending_keywords": ["window_start", "window_end", "keyword"],
-    "realtime_ratings": ["business_id"],
-    "sentiment_counts": ["business_id", "label"],
-}
-STATE_TYPES = {
-    "trending_keywords": "window_start timestamp, window_end timestamp, keyword string, count long",
-    "realtime_ratings": "business_id string, s double, n long",
-    "sentiment_counts": "business_id string, label string, count long",
-}
-STATE_SUMS = {
-    "trending_keywords": ["count"],
-    "realtime_ratings": ["s", "n"],
-    "sentiment_counts": ["count"],
-}
-
-
-def batch_partials(decoded: DataFrame) -> dict[str, DataFrame]:
-    """Additive partial results of one batch of decoded reviews."""
-    with_biz = decoded.where(has_business(F.col("business_id")))
-    return {
-        "trending_keywords": analyses.window_token_counts(decoded),
-        "realtime_ratings": with_biz.groupBy("business_id").agg(
-            F.sum("stars").alias("s"), F.count("stars").alias("n")
-        ),
-        "sentiment_counts": with_biz.select("business_id", cue_label(F.col("text")).alias("label"))
-        .groupBy("business_id", "label")
-        .agg(F.count(F.lit(1)).alias("count")),
-    }
+WINDOW_US = 5 * 60 * 1_000_000
+STORE_SCHEMA = "analysis_type string, key string, value string, batch long"
+FACT = "struct<analysis:string,moment:timestamp,name:string,label:string,stars:double>"
 
 
-def merge_state(previous: DataFrame | None, partial: DataFrame, analysis: str) -> DataFrame:
-    keys, sums = STATE_KEYS[analysis], STATE_SUMS[analysis]
-    cols = keys + sums
-    both = partial.select(*cols) if previous is None else previous.select(*cols).unionByName(partial.select(*cols))
-    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+def facts(classified: DataFrame) -> DataFrame:
+    """One row for everything that a record adds to: tokens, ratings, labels, records.
 
+    ``moment`` is the start of a token's five-minute window.  For the count of
+    records it is the micro-batch's own time, which a replay repeats.
+    """
 
-def latest_state(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest state version below ``before`` (any version when None)."""
-    try:
-        versions = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    if before is not None:
-        versions = versions.where(F.col("batch") < before)
-    top = versions.agg(F.max("batch")).first()[0]
-    if top is None:
-        return None
-    return versions.where(F.col("batch") == top).drop("batch")
+    def fact(analysis, moment=None, name=None, label=None, stars=None):
+        values = [F.lit(None) if v is None else v for v in (moment, name, label, stars)]
+        return F.struct(F.lit(analysis), *values).cast(FACT)
+
+    none = F.array().cast(f"array<{FACT}>")
+    valid = F.col("status") == "valid"
+    business = F.col("business_id")
+    start = F.timestamp_micros(F.floor(F.unix_micros("event_ts") / WINDOW_US) * WINDOW_US)
+    tokens = F.transform(word_tokens(F.col("text")), lambda t: fact("trending_keywords", start, t))
+    per_business = F.array(
+        fact("realtime_ratings", name=business, stars=F.col("stars")),
+        fact("sentiment_counts", name=business, label=cue_label(F.col("text"))),
+    )
+    return classified.select(
+        F.inline(
+            F.concat(
+                F.array(fact("records", F.current_timestamp())),
+                F.coalesce(F.when(valid & F.col("event_ts").isNotNull(), tokens), none),
+                F.when(valid & has_business(business), per_business).otherwise(none),
+            )
+        )
+    )
+
+
+def totals(records: DataFrame) -> DataFrame:
+    """Running sums of all facts of a stream (or table) of raw records."""
+    return (
+        facts(decode.classify_records(records))
+        .groupBy("analysis", "moment", "name", "label")
+        .agg(F.sum("stars").alias("stars"), F.count("stars").alias("rated"), F.count(F.lit(1)).alias("count"))
+    )
 
 
-def result_frames(state: dict[str, DataFrame], k: int) -> dict[str, DataFrame]:
-    """The three results from cumulative state (trending keywords: the kept top pairs)."""
+def result_frames(changed: DataFrame, k: int) -> dict[str, DataFrame]:
+    """The three results held by rows of ``totals``."""
+
+    def of(analysis):
+        return changed.where(F.col("analysis") == analysis)
+
+    pairs = of("trending_keywords").select(
+        F.col("moment").alias("window_start"),
+        F.timestamp_micros(F.unix_micros("moment") + WINDOW_US).alias("window_end"),
+        F.col("name").alias("keyword"),
+        "count",
+    )
     return {
-        "trending_keywords": analyses.top_pairs(state["trending_keywords"], k),
-        "realtime_ratings": state["realtime_ratings"].select(
-            "business_id", F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("avg_rating")
+        "trending_keywords": analyses.top_pairs(pairs, k),
+        "realtime_ratings": of("realtime_ratings").select(
+            F.col("name").alias("business_id"),
+            F.when(F.col("rated") > 0, F.col("stars") / F.col("rated")).alias("avg_rating"),
         ),
-        "sentiment_counts": state["sentiment_counts"].select("business_id", "label", "count"),
+        "sentiment_counts": of("sentiment_counts").select(F.col("name").alias("business_id"), "label", "count"),
     }
 
 
@@ -122,134 +119,39 @@ def result_items(results: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-class TrendingState:
-    """Cumulative (window, token) counts, partitioned by the window's UTC day.
+class StreamReport:
+    """What the job does with each micro-batch's changed totals, below ``out_dir``.
 
-    Below ``root``: ``days/batch=<b>/day=<d>`` holds the counts of day ``d`` as
-    of batch ``b``, written only for the days batch ``b`` touched;
-    ``manifest/batch=<b>`` maps every day to the batch holding its latest
-    counts; ``top/batch=<b>`` keeps the ``k`` largest pairs overall.  Counts
-    only grow, so the new top pairs are the largest of the previous top pairs
-    and the touched days' new counts.  Work per batch follows the days it
-    touches, not the size of the whole state, and every version is written
-    under its own batch id, so a replayed batch rewrites the same files.
+    With a ``store_factory``, items also go to the external store it opens.
     """
 
-    def __init__(self, root: str, k: int):
-        self.root = root
-        self.k = k
-
-    def merge(self, spark: SparkSession, partial: DataFrame, batch_id: int) -> DataFrame:
-        part = partial.withColumn("day", utc_day(F.col("window_start")))
-        days = [r[0] for r in part.select("day").distinct().collect()]
-        manifest = latest_state(spark, f"{self.root}/manifest", batch_id)
-        prev = None
-        if manifest is not None and days:
-            held = manifest.where(F.col("day").isin(days)).collect()
-            paths = [f"{self.root}/days/batch={r.version}/day={r.day}" for r in held]
-            if paths:
-                prev = spark.read.parquet(*paths)
-        merged = merge_state(prev, part.drop("day"), TRENDING)
-        merged.withColumn("day", utc_day(F.col("window_start"))).write.mode("overwrite").partitionBy(
-            "day"
-        ).parquet(f"{self.root}/days/batch={batch_id}")
-        touched = spark.createDataFrame([(d, batch_id) for d in days], "day string, version long")
-        kept = None if manifest is None else manifest.where(~F.col("day").isin(days)).select("day", "version")
-        new_manifest = touched if kept is None else kept.unionByName(touched)
-        new_manifest.write.mode("overwrite").parquet(f"{self.root}/manifest/batch={batch_id}")
-        # A batch without dated words leaves a folder without files.
-        current = spark.read.schema(merged.schema).parquet(f"{self.root}/days/batch={batch_id}")
-        prev_top = latest_state(spark, f"{self.root}/top", batch_id)
-        cols = STATE_KEYS[TRENDING] + ["count"]
-        pool = current.select(*cols)
-        if prev_top is not None:
-            pool = pool.unionByName(prev_top.select(*cols))
-        best = pool.groupBy(*STATE_KEYS[TRENDING]).agg(F.max("count").alias("count"))
-        analyses.top_pairs(best, self.k).write.mode("overwrite").parquet(f"{self.root}/top/batch={batch_id}")
-        return spark.read.parquet(f"{self.root}/top/batch={batch_id}")
-
-
-class StreamReport:
-    """Per-batch processing of the streaming job, writing below ``out_dir``."""
-
-    def __init__(self, out_dir: str, k: int = 5):
+    def __init__(self, out_dir: str, k: int = 5, store_factory: Callable[[], ItemStore] | None = None):
         self.out = out_dir.rstrip("/")
         self.k = k
+        self.store_factory = store_factory
 
-    def state_path(self, analysis: str) -> str:
-        return f"{self.out}/state/{analysis}"
-
-    def trending(self) -> TrendingState:
-        return TrendingState(self.state_path(TRENDING), self.k)
-
-    def _merge(self, spark: SparkSession, name: str, partial: DataFrame, batch_id: int) -> DataFrame:
-        if name == TRENDING:
-            return self.trending().merge(spark, partial, batch_id)
-        merged = merge_state(latest_state(spark, self.state_path(name), batch_id), partial, name)
-        merged.write.mode("overwrite").parquet(f"{self.state_path(name)}/batch={batch_id}")
-        return spark.read.parquet(f"{self.state_path(name)}/batch={batch_id}")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Handle one micro-batch of raw records (the stream record schema).
-
-        The quarantine, the three state merges and the result writes are
-        independent Spark jobs; they are submitted from a few driver threads so
-        that they run side by side.
-        """
-        spark = batch.sparkSession
+    def process(self, changed: DataFrame, batch_id: int) -> None:
+        spark = changed.sparkSession
         start = time.time()
-        classified = decode.classify_records(batch).persist()
-        touched: dict[str, DataFrame] = {}
+        changed = changed.persist()
         try:
-            records = classified.count()
-            if records == 0:
+            records = changed.where(F.col("analysis") == "records").agg(F.sum("count")).first()[0]
+            if not records:
                 return
-            decoded = decode.decoded_reviews(classified)
-            touched = {name: p.persist() for name, p in batch_partials(decoded).items()}
-            with ThreadPoolExecutor(max_workers=4) as pool:
-                quarantined = pool.submit(
-                    lambda: decode.quarantine(classified).write.mode("overwrite").parquet(
-                        f"{self.out}/quarantine/batch_{batch_id}"
-                    )
-                )
-                merges = {
-                    name: pool.submit(self._merge, spark, name, partial, batch_id)
-                    for name, partial in touched.items()
-                }
-                state = {name: f.result() for name, f in merges.items()}
-                quarantined.result()
-                current = result_frames(state, self.k)
-                # Per-batch folders hold the keys this batch changed, at their new values.
-                for name in ("realtime_ratings", "sentiment_counts"):
-                    current[name] = current[name].join(
-                        touched[name].select(*STATE_KEYS[name]), STATE_KEYS[name], "left_semi"
-                    )
-                writes = [
-                    pool.submit(
-                        lambda n=name, df=df: df.write.mode("overwrite")
-                        .options(**CSV_WRITE_OPTIONS)
-                        .csv(f"{self.out}/{n}/batch_{batch_id}")
-                    )
-                    for name, df in current.items()
-                ]
-                writes.append(
-                    pool.submit(
-                        lambda: result_items(current).write.mode("overwrite").parquet(
-                            f"{self.out}/store/batch={batch_id}"
-                        )
-                    )
-                )
-                for f in writes:
-                    f.result()
+            results = result_frames(changed, self.k)
+            for name, result in results.items():
+                result.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{self.out}/{name}/batch_{batch_id}")
+            puts = result_items(results)
+            puts.write.mode("overwrite").parquet(f"{self.out}/store/batch={batch_id}")
+            if self.store_factory:
+                put_items(puts, self.store_factory)
             latency = time.time() - start
             spark.createDataFrame(
-                [(f"Batch {batch_id} Total", batch_id, records, latency, records / latency if latency > 0 else 0.0)],
+                [(f"Batch {batch_id} Total", batch_id, records, latency, records / latency)],
                 "task string, batch_id long, processed_count long, latency_s double, throughput double",
             ).write.mode("overwrite").parquet(f"{self.out}/run_log/batch={batch_id}")
         finally:
-            for partial in touched.values():
-                partial.unpersist()
-            classified.unpersist()
+            changed.unpersist()
 
 
 def run_stream_report(
@@ -259,13 +161,15 @@ def run_stream_report(
     k: int = 5,
     available_now: bool = True,
     processing_time: str | None = None,
+    store_factory: Callable[[], ItemStore] | None = None,
 ) -> StreamingQuery:
     """Start the streaming job over a streaming DataFrame of raw records."""
-    job = StreamReport(out_dir, k)
+    job = StreamReport(out_dir, k, store_factory)
     writer = (
-        records.writeStream.foreachBatch(job.process)
+        totals(records)
+        .writeStream.foreachBatch(job.process)
         .option("checkpointLocation", checkpoint_dir)
-        .outputMode("append")
+        .outputMode("update")
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -274,15 +178,43 @@ def run_stream_report(
     return writer.start()
 
 
+def run_quarantine(records: DataFrame, out_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Append undecodable records, with the reason, to a Parquet folder exactly once."""
+    return (
+        decode.quarantine(decode.classify_records(records))
+        .writeStream.format("parquet")
+        .option("path", out_dir)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+
+
+def current_store_items(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The stream result store: for every item, the value of its latest batch."""
+    try:
+        puts = spark.read.schema(STORE_SCHEMA).parquet(f"{out_dir.rstrip('/')}/store")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        puts = spark.createDataFrame([], STORE_SCHEMA)
+    return puts.groupBy("analysis_type", "key").agg(
+        F.max_by("value", "batch").alias("value"), F.max("batch").alias("batch_id")
+    )
+
+
 def current_report(spark: SparkSession, out_dir: str, k: int = 5) -> DataFrame:
-    """The job's current results as (analysis_type, key, value) rows."""
-    job = StreamReport(out_dir, k)
-    state = {}
-    for name in ANALYSES:
-        path = f"{job.state_path(name)}/top" if name == TRENDING else job.state_path(name)
-        latest = latest_state(spark, path)
-        state[name] = spark.createDataFrame([], STATE_TYPES[name]) if latest is None else latest
-    return result_items(result_frames(state, k))
+    """The job's current results as (analysis_type, key, value) rows.
+
+    Token counts only grow.  A pair among the ``k`` largest now was therefore
+    among the ``k`` largest changed pairs of the batch that last changed it,
+    so the store holds it at its present count.
+    """
+    stored = current_store_items(spark, out_dir).select("analysis_type", "key", "value")
+    trending = F.col("analysis_type") == "trending_keywords"
+    # Keys start with the window in fixed-width text, so they sort as (window, keyword).
+    top = stored.where(trending).orderBy(F.col("value").cast("long").desc(), "key").limit(k)
+    return stored.where(~trending).unionByName(top)
 
 
 def window_ratings_with_watermark(decoded: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -322,11 +254,3 @@ def run_window_ratings(
         .trigger(availableNow=True)
         .start()
     )
-
-
-def current_store_items(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stream result store: for every item, the value of its latest batch."""
-    puts = spark.read.parquet(f"{out_dir.rstrip('/')}/store")
-    return puts.groupBy("analysis_type", "key").agg(
-        F.max_by("value", "batch").alias("value"), F.max("batch").alias("batch_id")
-    )

@@ -6,7 +6,8 @@ import json
 import pytest
 
 from critiq.functions.dates import utc_from_text, utc_text
-from critiq.streaming.report import StreamReport, current_report
+from critiq.streaming.decode import read_record_stream
+from critiq.streaming.report import current_report, run_quarantine, run_stream_report
 
 SCHEMA = "sequence_number string, shard_id string, partition_key string, arrival_ts timestamp, data binary"
 
@@ -25,10 +26,15 @@ DATED, UNDATED, BROKEN = review(date="2024-11-05 10:00:00"), review(), b"\xff{"
 
 @pytest.mark.parametrize("order", [[UNDATED], [BROKEN], [DATED, UNDATED, BROKEN, DATED], [BROKEN, UNDATED, DATED]])
 def test_batches_of_one_record(spark, scratch, order):
-    job = StreamReport(scratch)
     for number, data in enumerate(order):
-        job.process(spark.createDataFrame([record(number, data)], SCHEMA), number)
-    found = {(r.analysis_type, r.key): r.value for r in current_report(spark, scratch).collect()}
+        spark.createDataFrame([record(number, data)], SCHEMA).coalesce(1).write.parquet(f"{scratch}/records/{number}")
+    records = read_record_stream(spark, f"{scratch}/records/*", max_files_per_trigger=1)
+    run_stream_report(records, f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    run_quarantine(records, f"{scratch}/quarantine", f"{scratch}/quarantine-checkpoint").awaitTermination()
+    found = {(r.analysis_type, r.key): r.value for r in current_report(spark, f"{scratch}/out").collect()}
+    assert spark.read.schema(SCHEMA).parquet(f"{scratch}/quarantine").count() == order.count(BROKEN)
+    log = spark.read.parquet(f"{scratch}/out/run_log").collect()
+    assert sorted((r.batch_id, r.processed_count) for r in log) == [(n, 1) for n in range(len(order))]
     dated, decoded = order.count(DATED), len(order) - order.count(BROKEN)
     words = {k: v for k, v in found.items() if k[0] == "trending_keywords"}
     assert set(words.values()) == ({str(dated)} if dated else set())

@@ -55,8 +55,7 @@ def test_final_result_equals_whole_stream(spark, split_stream, scratch):
     same_rows(got, rows_of_spark(_expected(records)))
     store = {(r.analysis_type, r.key): r.value for r in report.current_store_items(spark, out).collect()}
     for t, k, v in got:
-        if t != "trending_keywords":
-            assert store[(t, k)] == v
+        assert store[(t, k)] == v
     batches = {r.batch_id for r in spark.read.parquet(out + "/run_log").collect()}
     assert batches == {0, 1, 2}
     for name in report.ANALYSES:
@@ -67,9 +66,10 @@ def test_final_result_equals_whole_stream(spark, split_stream, scratch):
     assert q.lastProgress is None or q.lastProgress["numInputRows"] == 0
     same_rows(rows_of_spark(report.current_report(spark, out)), got)
 
-    # Replaying a committed micro-batch rewrites the same rows.
-    stream_schema_records = spark.read.parquet(src + "/part1")
-    report.StreamReport(out).process(stream_schema_records, 1)
+    # Without the mark of its commit, the last micro-batch is replayed.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{ck}/commits/{name}")
+    _run(spark, src, out, ck)
     same_rows(rows_of_spark(report.current_report(spark, out)), got)
     log_rows = spark.read.parquet(out + "/run_log").count()
     assert log_rows == 3
