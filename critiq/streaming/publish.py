@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from critiq.sources.ingest import MAX_RECORD_BYTES, trim_outer, with_json_value
+from critiq.sources.tables import stream_path
 
 DEFAULT_PARTITION = "default_partition"
 MAX_REQUEST_RECORDS = 500
@@ -160,6 +161,8 @@ def deliver_records(
 
     Records of one partition key go to one task in line_id order, as a stream
     shard requires; rows that were not framed pass straight to the report.
+    Records are sent whenever the result is computed, so write it once and read
+    that; ``run_resumable_publish`` does.
     """
     to_send = framed.where(F.col("status") == "framed").select("line_id", "partition_key", "data")
     n = partitions or framed.sparkSession.sparkContext.defaultParallelism
@@ -210,6 +213,8 @@ def run_resumable_publish(
 ):
     """Publish line files as they arrive in ``source_dir`` (Parquet, ``LINE_SCHEMA``).
 
+    ``source_dir`` may also be one file.
+
     Progress is the streaming checkpoint: a file's batch is committed only
     after its records were delivered and its report written, so a restart
     resumes after the last committed batch without skipping lines, and a
@@ -218,7 +223,7 @@ def run_resumable_publish(
     lines = (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        .parquet(stream_path(source_dir))
     )
     job = ResumablePublisher(report_dir, sink_factory, **kwargs)
     return (
@@ -231,4 +236,4 @@ def run_resumable_publish(
 
 def read_report(spark, report_dir: str) -> DataFrame:
     """The delivery report written so far, one row per line_id."""
-    return spark.read.parquet(report_dir).select("line_id", "status", "partition_key", "data")
+    return spark.read.schema(REPORT_SCHEMA).parquet(report_dir).select("line_id", "status", "partition_key", "data")

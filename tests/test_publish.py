@@ -44,6 +44,15 @@ def test_requests_of_at_most_500(spark, scratch):
     assert sum(requests, []) == list(range(1201))
 
 
+def test_job_sends_once_however_its_report_is_read(spark, scratch):
+    log = os.path.join(scratch, "requests.jsonl")
+    _lines(spark, 700).selectExpr("line_id", "'f' AS source_file", "line").write.parquet(f"{scratch}/review_lines.parquet")
+    report = plans.publish_review_stream(spark, scratch, lambda: LoggingSink(log))
+    assert len(report.limit(5).collect()) == 5
+    assert report.where("status = 'sent'").count() == 700
+    assert sorted(n for request in open(log) for n in json.loads(request)) == list(range(700))
+
+
 def test_refused_record_retried_then_failed(spark, scratch):
     log = os.path.join(scratch, "requests.jsonl")
     pauses = []
