@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from critiq.session import materialised
+
 
 def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 20) -> DataFrame:
     """Equal-width histogram of the non-null values of ``value_col``.
@@ -13,11 +15,11 @@ def equal_width_histogram(values: DataFrame, value_col: str, bins: int = 20) ->
     when they are equal.  A value's bin is the number of inner edges
     ``lo + j*w`` (j = 1..bins-1) that are at most the value, which closes every
     bin below and the last one above.  All bins are returned, empty ones with
-    count 0; no values give no rows.  One global aggregate fetches the range
-    (three numbers) before the binning pass; the bins table has ``bins`` rows.
+    count 0; no values give no rows.  The values are computed once and kept: the
+    range (three numbers) is fetched from them before they are binned.
     """
-    vals = values.select(F.col(value_col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v")
+    vals = materialised(
+        values.select(F.col(value_col).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
     )
     spark = values.sparkSession
     bounds = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).first()

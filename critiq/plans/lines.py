@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from critiq.session import job_dir
 from critiq.sources import ingest
 from critiq.sources.tables import read_table
 
@@ -13,8 +14,11 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_review_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    classified = ingest.classify_lines(_lines(spark, data_dir))
-    return ingest.valid_records(classified, ["line_id", "source_file"])
+    """Write the lines as typed records and quarantined lines, with their counts; the records."""
+    out = job_dir(spark, "ingest")
+    saved = ingest.save_classified(ingest.classify_lines(_lines(spark, data_dir)), f"{out}/lines")
+    ingest.ingest_counts(saved).write.json(f"{out}/counts")
+    return ingest.valid_records(saved, ["line_id", "source_file"])
 
 
 def line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

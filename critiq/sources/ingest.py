@@ -133,6 +133,11 @@ def classify_json(df: DataFrame, text_col: str) -> DataFrame:
     return with_status.select(*keep, *fields)
 
 
+def digest(data: F.Column) -> F.Column:
+    """The 32 bytes that stand for a text or payload when copies are searched."""
+    return F.unhex(F.sha2(data, 256))
+
+
 def classify_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``status``, ``reason``, ``oversized`` and the typed review fields."""
     trimmed = lines.withColumn("_trimmed", trim_outer(F.col(line_col))).withColumn(
@@ -173,12 +178,25 @@ def ingest_counts(classified: DataFrame) -> DataFrame:
     )
 
 
+def save_classified(classified: DataFrame, path: str) -> DataFrame:
+    """Write classified lines as a table with a folder per status, and return it as read back.
+
+    Lines are parsed once, whatever is then asked of the table.  Valid lines
+    are kept as typed fields only, others with their raw text.
+    """
+    text = F.when(F.col("status") != "valid", F.col("line")).alias("line")
+    kept = classified.select(*[text if c == "line" else F.col(c) for c in classified.columns])
+    kept.write.partitionBy("status").parquet(path)
+    return classified.sparkSession.read.schema(kept.schema).parquet(path)
+
+
 def line_validation_audit(lines: DataFrame) -> DataFrame:
     """Per source file: lines, blank, valid, invalid, oversized and repeated.
 
     ``repeated`` counts lines whose exact text occurred at a smaller line_id
-    anywhere in the table.  Lines are first counted per (text, file), which
-    collapses copies map-side, so a text repeated millions of times becomes
+    anywhere in the table.  Texts are compared by SHA-256 digest, so the lines
+    themselves are not shuffled.  Lines are first counted per (digest, file),
+    which collapses copies map-side: a text repeated millions of times becomes
     one row per file before the per-text step.
     """
     classified = classify_lines(lines.select("line_id", "source_file", "line")).select(
@@ -192,7 +210,7 @@ def line_validation_audit(lines: DataFrame) -> DataFrame:
         F.count(F.when(s == "invalid", 1)).alias("invalid"),
         F.count(F.when(F.col("oversized"), 1)).alias("oversized"),
     )
-    per_file = lines.groupBy("line", "source_file").agg(
+    per_file = lines.groupBy(digest(F.col("line")).alias("line"), "source_file").agg(
         F.count(F.lit(1)).alias("n"), F.min("line_id").alias("first_id")
     )
     first_anywhere = F.min("first_id").over(Window.partitionBy("line"))
@@ -216,14 +234,18 @@ def line_validation_audit(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Distinct non-blank lines that occur at least twice, with copy counts."""
+    """Distinct non-blank lines that occur at least twice, with copy counts.
+
+    Lines are grouped by SHA-256 digest, which keeps their text out of the shuffle.
+    """
     return (
         lines.where(trim_outer(F.col("line")) != F.lit(""))
-        .groupBy("line")
+        .groupBy(digest(F.col("line")))
         .agg(
             F.min("line_id").alias("first_line_id"),
             F.count(F.lit(1)).alias("copies"),
+            F.first(F.octet_length("line")).cast("long").alias("bytes"),
         )
         .where(F.col("copies") >= 2)
-        .select("first_line_id", "copies", F.octet_length("line").cast("long").alias("bytes"))
+        .select("first_line_id", "copies", "bytes")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from critiq.functions.ranking import top_k, top_k_per_group
 from critiq.functions.text import cue_label, has_business, word_tokens
+from critiq.sources.ingest import digest
 
 WINDOW = "5 minutes"
 
@@ -120,9 +121,12 @@ def _arrival_order():
 
 
 def replayed_records(records: DataFrame) -> DataFrame:
-    """Groups of byte-identical payloads with equal key that arrived more than once."""
+    """Groups of byte-identical payloads with equal key that arrived more than once.
+
+    Payloads are compared by SHA-256 digest, which keeps them out of the shuffle.
+    """
     return (
-        records.groupBy("data", "partition_key")
+        records.groupBy(digest(F.col("data")), "partition_key")
         .agg(
             F.min_by("sequence_number", _arrival_order()).alias("first_sequence_number"),
             F.count(F.lit(1)).alias("copies"),
