@@ -3,8 +3,8 @@
 Mean rating, mean sentiment, top keywords and yearly mean rating per business,
 each as rows ``(analysis_type, key, value)`` with the value as decimal text.
 Ratings come from one aggregate of sums and counts per (business, year) that
-is rolled up to the business, undated rows included, so the review table is
-aggregated once for both.
+is rolled up to the business, undated rows included.  These sums are computed
+once and kept, so the review table is aggregated once for both.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from critiq.functions.text import has_business
 from critiq.operators.keywords import top_keywords
 from critiq.operators.quality import clean_reviews
 from critiq.operators.sentiment import review_scores
+from critiq.session import materialised
 
 
 def _mean(s: str, n: str) -> F.Column:
@@ -45,6 +46,7 @@ def items(df: DataFrame, analysis_type: str, key: F.Column, value: F.Column) ->
 
 def rating_items(sums: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``avg_rating`` and ``temporal_trends`` items from ``yearly_sums``."""
+    sums = materialised(sums)
     per_business = sums.groupBy("business_id").agg(F.sum("s").alias("s"), F.sum("n").alias("n"))
     avg = items(per_business, "avg_rating", F.col("business_id"), _mean("s", "n"))
     dated = sums.where(F.col("year").isNotNull())

@@ -57,8 +57,8 @@ def upsert(items: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def save_items(items: DataFrame, path: str) -> None:
-    """Keep the merged items as a Parquet table partitioned by store and type."""
-    items.write.mode("overwrite").partitionBy("store", "analysis_type").parquet(path)
+    """Keep the merged items as a Parquet table."""
+    items.write.mode("overwrite").parquet(path)
 
 
 def parse_items(items: DataFrame) -> DataFrame:

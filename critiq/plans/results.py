@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from critiq.operators import results
-from critiq.session import shared_dir
+from critiq.session import job_dir
 from critiq.sources.tables import read_table
 
 
@@ -16,7 +14,10 @@ def _items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def result_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _items(spark, data_dir)
+    """Merge the puts into a table of current items, which ``results.upsert`` takes later puts into."""
+    path = job_dir(spark, "result-store")
+    results.save_items(_items(spark, data_dir), path)
+    return spark.read.parquet(path)
 
 
 def parse_result_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +34,7 @@ def export_result_store(spark: SparkSession, data_dir: str, path: str | None = N
     Without ``path`` the export goes to a new folder below the shared
     checkpoint folder.
     """
-    target = path or f"{shared_dir(spark)}/exports/result-store-{uuid.uuid4().hex}"
+    target = path or job_dir(spark, "result-export")
     results.export_items(_items(spark, data_dir), target)
     return results.read_export(spark, target)
 

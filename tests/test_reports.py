@@ -4,6 +4,7 @@ import json
 import os
 
 from critiq.plans import reports
+from critiq.sources.tables import read_review_json
 from critiq.plans.reports_sql import BATCH_REVIEW_REPORT_WITHOUT_SENTIMENT_SQL, REPORT_QUERY_SQL
 
 from .compare import rows_of_duck, same_rows
@@ -44,11 +45,11 @@ def test_batch_job_writes_folders_store_and_log(spark, scratch):
         f.write("\n".join(json.dumps(r) for r in rows) + "\n")
     lexicon = spark.createDataFrame([("great", 3.1), ("bad", -2.5)], "token string, mean_valence double")
     out = os.path.join(scratch, "out")
-    log = reports.run_batch_report(spark, src, lexicon, out, run_id=1)
+    log = reports.run_batch_report(read_review_json(spark, src), lexicon, out, run_id=1)
     assert {r.analysis_type for r in log.collect()} == {"avg_rating", "sentiment", "keywords", "temporal_trends", "MapReduce Total"}
     for name in ("avg_rating", "sentiment", "keywords", "temporal_trends"):
         assert os.path.isdir(os.path.join(out, name))
-    store = spark.read.parquet(out + "/store").where("version = 1").collect()
+    store = spark.read.parquet(out + "/store").where("run_id = 1").collect()
     items = {(r.analysis_type, r.key): r.value for r in store}
     assert items[("avg_rating", "b1")] == "3.5"
     assert items[("temporal_trends", "b1_2018")] == "3.5"
