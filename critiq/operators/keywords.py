@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from critiq.functions.ranking import top_k, top_k_per_group
 from critiq.functions.text import ENGLISH_STOP_WORDS, cue_label, has_business, keyword_tokens
 from critiq.operators.ratings import dated
 
+
 def by_count() -> list:
     """Count descending, then keyword ascending by code point: a total order."""
     return [F.col("count").desc(), F.col("keyword").asc()]
@@ -91,40 +91,12 @@ def approx_keyword_vocabulary(reviews: DataFrame, rsd: float = 0.01) -> DataFram
     )
 
 
-def _misra_gries(capacity: int):
-    """Per-partition frequent-items summary with at most ``capacity`` counters.
-
-    Each reduction subtracts the (capacity+1)-th largest counter from all of
-    them, so an estimate falls short of the true partition count by at most
-    partition_size / (capacity + 1).  Summaries of all partitions added
-    together therefore fall short by at most N / (capacity + 1).
-    """
-    import pandas as pd
-
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = counts.add(batch["keyword"].value_counts(), fill_value=0)
-            if len(counts) > capacity:
-                cut = counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame(
-            {"keyword": counts.index.astype(str), "count": counts.to_numpy().astype("int64")}
-        )
-
-    return summarise
-
+def approx_top_keywords(reviews: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Approximate ``k`` most frequent keywords from a frequent-items sketch.
 
-def approx_top_keywords(reviews: DataFrame, k: int = 10, capacity: int = 2000) -> DataFrame:
-    """Approximate ``k`` most frequent keywords from bounded-memory summaries.
-
-    Every partition keeps a Misra-Gries summary of ``capacity`` counters, so
-    memory per task is fixed; only ``capacity`` rows per partition reach the
-    shuffle.  Estimates are at most N / (capacity + 1) below the exact counts.
+    Each task keeps at most ``tracked`` keywords, whatever the size of the
+    vocabulary.  Estimates are off by at most 3.5 / ``tracked`` of all occurrences.
     """
-    schema = T.StructType(
-        [T.StructField("keyword", T.StringType()), T.StructField("count", T.LongType())]
-    )
-    summaries = keyword_occurrences(reviews).mapInPandas(_misra_gries(capacity), schema)
-    merged = summaries.groupBy("keyword").agg(F.sum("count").alias("count"))
-    return top_k(merged, by_count(), k).select("rank", "keyword", F.col("count").cast("long"))
+    sketched = keyword_occurrences(reviews).agg(F.expr(f"approx_top_k(keyword, {int(k)}, {int(tracked)})").alias("top"))
+    found = sketched.select(F.inline("top")).select(F.col("item").alias("keyword"), "count")
+    return top_k(found, by_count(), k).select("rank", "keyword", "count")

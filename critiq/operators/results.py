@@ -7,7 +7,7 @@ are kept as written; ``number_of`` reads them as numbers where that is wanted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.functions.dates import utc_from_text
@@ -103,23 +103,24 @@ def write_history(writes: DataFrame) -> DataFrame:
     """Per item: writes, distinct values, first/last write, runs and conflicts.
 
     A conflict is two or more writes sharing the latest written_at with not all
-    the same value (null counts as a value).  Each window partition is one
-    item's writes, a handful of rows.
+    the same value (null counts as a value): the greatest and the smallest value
+    of that moment then differ.  All of it is one aggregation, so an item with
+    very many writes is combined before the shuffle.
     """
-    w = writes.withColumn("key", clean_key(F.col("key")))
-    last = F.max("written_at").over(Window.partitionBy(*ITEM))
-    at_last = F.col("written_at") == F.col("_last")
-    flagged = w.withColumn("_last", last)
-    return flagged.groupBy(*ITEM).agg(
-        F.count(F.lit(1)).alias("writes"),
-        F.count_distinct("value").alias("distinct_values"),
-        F.min("written_at").alias("first_written"),
-        F.max("written_at").alias("last_written"),
-        F.count_distinct("run_id").alias("runs"),
-        (
-            (F.count(F.when(at_last, 1)) >= 2)
-            & (F.count_distinct(F.when(at_last, F.struct("value"))) > 1)
-        ).alias("conflict"),
+    at, value = F.col("written_at"), F.col("value")
+    greatest = F.max(F.when(at.isNotNull(), F.struct(at, value)))
+    smallest = F.min(F.when(at.isNotNull(), F.struct((-F.unix_micros(at)).alias("age"), value)))
+    return (
+        writes.withColumn("key", clean_key(F.col("key")))
+        .groupBy(*ITEM)
+        .agg(
+            F.count(F.lit(1)).alias("writes"),
+            F.count_distinct("value").alias("distinct_values"),
+            F.min("written_at").alias("first_written"),
+            F.max("written_at").alias("last_written"),
+            F.count_distinct("run_id").alias("runs"),
+            (~greatest["value"].eqNullSafe(smallest["value"])).alias("conflict"),
+        )
     )
 
 
