@@ -32,7 +32,8 @@ CONTEXT_WORDS = (
     "private", "pwd", "secret", "session", "signature", "token",
 )
 _CONTEXT = re.compile("|".join(CONTEXT_WORDS), re.I | re.A)
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,512}(?![A-Za-z0-9+/_=-])")
+#: An equals sign ends a name before a value; after a value it is padding.
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,512}(?![A-Za-z0-9+/_-])(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Characters before a string in which a context word counts.
 REACH = 48
 #: Characters on each side that prime the compressor.
