@@ -3,7 +3,8 @@
 Besides known formats, a long string near a word such as "credential" or "auth"
 is reported when it is novel: zstandard, primed with a dictionary of common
 identifiers and the text around the string, can hardly shrink it. Names and
-ordinary values repeat parts of their surroundings; random keys do not.
+ordinary values repeat parts of their surroundings; random keys do not. Strings
+of any length are measured and reported whole.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ CONTEXT_WORDS = (
 )
 _CONTEXT = re.compile("|".join(CONTEXT_WORDS), re.I | re.A)
 #: An equals sign ends a name before a value; after a value it is padding.
-_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,512}(?![A-Za-z0-9+/_-])(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
+_CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A-Za-z0-9+/_=-]))?")
 #: Characters before a string in which a context word counts.
 REACH = 48
 #: Characters on each side that prime the compressor.
@@ -71,6 +72,10 @@ def novelty(text: str, start: int, end: int) -> float:
     return (_sizes(text[start:end], known) - _sizes("", known)) / (end - start)
 
 
+def _overlaps(spans: list[tuple[str, int, int]], a: int, b: int) -> bool:
+    return any(start < b and a < end for _, start, end in spans)
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """Spans as (kind, start, end) in code points, by start and then kind."""
     found = []
@@ -81,15 +86,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(word in low for word in CONTEXT_WORDS):
-        taken, looked = list(found), 0
-        for word in _CONTEXT.finditer(text):
-            for m in _CANDIDATE.finditer(text, max(looked, word.end())):
-                a, b = m.span()
-                if a - word.end() > REACH:
-                    break
-                looked = b
-                if not any(s < b and a < e for _, s, e in taken) and novelty(text, a, b) >= NOVELTY:
-                    found.append(("novel", a, b))
+        taken, known, word = list(found), _CONTEXT.finditer(text), None
+        ahead = next(known, None)
+        for m in _CANDIDATE.finditer(text):
+            a, b = m.span()
+            while ahead and ahead.end() <= a:
+                word, ahead = ahead, next(known, None)
+            if word and a - word.end() <= REACH and not _overlaps(taken, a, b) and novelty(text, a, b) >= NOVELTY:
+                found.append(("novel", a, b))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
