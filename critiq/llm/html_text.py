@@ -20,9 +20,9 @@ _TOKEN = re.compile(
     re.S,
 )
 _SPACE = re.compile(r"[ \t\n\f\r]+")
-_HIDING = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|\Z)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.I)
-_START = re.compile(r"""\bstart\s*=\s*["']?(-?\d{1,9})""", re.I)
-_ALT = re.compile(r"""\balt\s*=\s*(?:"([^"]*)"|'([^']*)')""", re.I)
+_ATTRIBUTE = re.compile(r"""([^ \t\n\f\r/=>]+)(?:[ \t\n\f\r]*=[ \t\n\f\r]*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^ \t\n\f\r>]*)))?""")
+_HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_NUMBER = re.compile(r"\s*(-?\d{1,9})")
 
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -59,6 +59,22 @@ _SCOPE = frozenset("table td th caption html".split())
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
 
+def _attributes(source: str) -> dict[str, str]:
+    """Names in lower case with their values as written; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(source):
+        found.setdefault(name.lower(), "".join(values))
+    return found
+
+
+def _hides(source: str) -> bool:
+    low = source.lower()
+    if "hidden" not in low and "style" not in low:
+        return False
+    known = _attributes(source)
+    return "hidden" in known or _HIDING.search(html.unescape(known.get("style", ""))) is not None
+
+
 class _Box:
     """Lines being laid out: a page's, or one table cell's."""
 
@@ -134,7 +150,7 @@ class _Page:
             self._end_implied(*_ENDED_BY[name])
         if name in BLOCK and "p" in self.open:
             self._end_implied(frozenset(["p"]), _SCOPE)
-        seen = not (name in UNSEEN or ("hid" in attributes or "none" in attributes.lower() or "HID" in attributes) and _HIDING.search(attributes))
+        seen = not (name in UNSEEN or _hides(attributes))
         if name in VOID:
             if seen and not self.hidden:
                 self._void(name, attributes)
@@ -151,8 +167,8 @@ class _Page:
             box.end_line(forced=True)
         elif name == "hr":
             box.space()
-        elif name == "img" and (alt := _ALT.search(attributes)):
-            self.text(alt[1] or alt[2] or "")
+        elif name == "img":
+            self.text(_attributes(attributes).get("alt", ""))
 
     def _end_implied(self, ended: frozenset, limit: frozenset) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -189,7 +205,7 @@ class _Page:
         elif name in BLOCK:
             box.end_line()
         if name in LISTS:
-            start = _START.search(attributes) if name == "ol" else None
+            start = _NUMBER.match(_attributes(attributes).get("start", "")) if name == "ol" else None
             self.counters.append(None if name != "ol" else int(start[1]) if start else 1)
             box.indent.append("")
         elif name == "li":
