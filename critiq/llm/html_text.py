@@ -29,7 +29,20 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements whose content is text up to their end tag.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 #: Elements that browsers never show.
-UNSEEN = frozenset("head script style template title noscript iframe noembed noframes datalist object audio video canvas svg math".split())
+UNSEEN = frozenset("head script style template title noscript iframe noembed noframes datalist object audio video canvas".split())
+#: Formulas and graphics show their text, except in these elements.
+_UNSEEN_IN = {
+    "math": frozenset("annotation annotation-xml mphantom".split()),
+    "svg": frozenset("clippath defs desc filter lineargradient marker mask metadata pattern radialgradient symbol".split()),
+}
+#: Parts of formulas and graphics that have a line of their own.
+_DRAWN_LINES = frozenset("foreignobject mtr text".split())
+#: Start tags that end a formula or graphic left open, unless they are inside one of the second set.
+_ENDS_DRAWING = frozenset(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr "
+    "ol p pre ruby s small span strong strike sub sup table tt u ul var".split()
+)
+_HOLDS_HTML = frozenset("annotation-xml desc foreignobject mi mn mo ms mtext".split())
 #: Blocks with a blank line before and after.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure fieldset hr menu".split())
 #: Blocks that start and end a line.
@@ -54,7 +67,7 @@ _ENDED_BY = {
 }
 _ENDED_BY = {name: (frozenset(ended.split()), limit) for name, (ended, limit) in _ENDED_BY.items()}
 #: An end tag does not close elements outside these.
-_SCOPE = frozenset("table td th caption html".split())
+_SCOPE = frozenset("table td th caption html foreignobject".split())
 #: What may stand in a head; anything else starts the body.
 _IN_HEAD = frozenset("base link meta noscript script style template title".split())
 
@@ -137,6 +150,7 @@ class _Page:
     def __init__(self):
         self.open: list[str] = []
         self.hidden = 0
+        self.drawings = 0
         self.unseen: list[bool] = []
         self.boxes = [_Box()]
         self.tables: list[_Table] = []
@@ -146,11 +160,13 @@ class _Page:
     def start(self, name: str, attributes: str) -> None:
         if "head" in self.open[:3] and name not in _IN_HEAD and name != "head":
             self.end("head")
+        if self.drawings and name in _ENDS_DRAWING:
+            self._end_implied(frozenset(_UNSEEN_IN), _HOLDS_HTML)
         if name in _ENDED_BY:
             self._end_implied(*_ENDED_BY[name])
         if name in BLOCK and "p" in self.open:
             self._end_implied(frozenset(["p"]), _SCOPE)
-        seen = not (name in UNSEEN or _hides(attributes))
+        seen = not (name in UNSEEN or _hides(attributes) or self.drawings and self._undrawn(name))
         if name in VOID:
             if seen and not self.hidden:
                 self._void(name, attributes)
@@ -158,8 +174,14 @@ class _Page:
         self.open.append(name)
         self.unseen.append(not seen)
         self.hidden += not seen
+        self.drawings += name in _UNSEEN_IN
         if not self.hidden:
             self._enter(name, attributes)
+        if self.drawings and attributes.endswith("/"):
+            self._close(len(self.open) - 1)
+
+    def _undrawn(self, name: str) -> bool:
+        return any(name in unseen and drawing in self.open for drawing, unseen in _UNSEEN_IN.items())
 
     def _void(self, name: str, attributes: str) -> None:
         box = self.boxes[-1]
@@ -190,6 +212,7 @@ class _Page:
         while len(self.open) > depth:
             name, was_hidden = self.open.pop(), self.hidden
             self.hidden -= self.unseen.pop()
+            self.drawings -= name in _UNSEEN_IN
             if not was_hidden:
                 self._leave(name)
 
@@ -202,7 +225,7 @@ class _Page:
             return
         if name in SPACED and not (name in LISTS and box.indent):
             box.space()
-        elif name in BLOCK:
+        elif name in BLOCK or self.drawings and name in _DRAWN_LINES:
             box.end_line()
         if name in LISTS:
             start = _NUMBER.match(_attributes(attributes).get("start", "")) if name == "ol" else None
@@ -230,7 +253,7 @@ class _Page:
         box = self.boxes[-1]
         if name in SPACED and not (name in LISTS and len(box.indent) > 1):
             box.space()
-        elif name in BLOCK:
+        elif name in BLOCK or self.drawings and name in _DRAWN_LINES:
             box.end_line()
         if name in LISTS:
             self.counters.pop()
@@ -241,6 +264,8 @@ class _Page:
             box.indent.pop()
         elif name == "pre":
             self.pre -= 1
+        elif name == "mtd":
+            box.text(" ")
         elif name == "table":
             for line in self.tables.pop().lines():
                 box.line = [line]
@@ -286,7 +311,7 @@ def visible_text(page: str) -> str:
             out.end(name)
             continue
         out.start(name, token[3] or token[6] or "")
-        if name in RAW:
+        if name in RAW and out.open[-1:] == [name]:
             close = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(page, at)
             stop = close.start() if close else size
             if name in ("textarea", "xmp"):
