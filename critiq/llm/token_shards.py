@@ -9,11 +9,16 @@ finds slot s at record s mod ``per_shard`` of shard s div ``per_shard``.
 
 A shard is a file of little-endian 16-bit records: the number of tokens, then the
 tokens, padded with zeros. It gets its name once it is complete; a repeated task
-or a resumed run leaves finished shards as they are.
+or a resumed run leaves finished shards as they are. The sequences and a manifest
+of input and settings stay beside the shards. A resumed run takes the sequences
+from there, as cutting the texts anew could give others, and a folder with another
+manifest is refused.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Iterator
 
@@ -25,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from critiq.llm.storage import keep, new_folder
+from critiq.llm.storage import keep
 from critiq.llm.vocab import load_ranks
 from critiq.llm.words import mix
 
@@ -106,8 +111,47 @@ def token_sequences(docs: DataFrame, ranks: str, length: int) -> DataFrame:
     return source.mapInArrow(run, f"doc_ids array<{id_type}>, n_tokens int, tokens binary")
 
 
+def _uri(path: str) -> str:
+    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+
+
 def _open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    return pyarrow.fs.FileSystem.from_uri(_uri(path))
+
+
+def _contents(docs: DataFrame, ranks: str) -> dict[str, str]:
+    """What decides the sequences: the texts in any order, and the vocabulary."""
+    row = F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).cast("decimal(20,0)")
+    count, total = docs.agg(F.count("*"), F.sum(row)).first()
+    with open(ranks, "rb") as f:
+        vocabulary = hashlib.sha256(f.read()).hexdigest()
+    return {"texts": f"{count}:{total}", "ids": docs.schema["doc_id"].dataType.simpleString(), "vocabulary": vocabulary}
+
+
+def _staged(docs: DataFrame, ranks: str, folder: str, length: int, settings: dict[str, int]) -> DataFrame:
+    """The folder's sequences with their places ``__at``, cut if it has none yet."""
+    store, root = _open_folder(folder)
+    store.create_dir(root, recursive=True)
+    name, wanted = f"{root}/manifest.json", {**settings, "length": length, **_contents(docs, ranks)}
+    fresh = token_sequences(docs, ranks, length).withColumn("__at", F.monotonically_increasing_id())
+    if store.get_file_info(name).type == pyarrow.fs.FileType.File:
+        with store.open_input_file(name) as f:
+            found = json.loads(f.read())
+        place = found.pop("sequences")
+        if found != wanted:
+            changed = sorted(k for k in wanted if found.get(k) != wanted[k])
+            raise ValueError(f"{folder} holds shards of another run; different: {', '.join(changed)}")
+    else:
+        if any(f.base_name.startswith("shard-") for f in store.get_file_info(pyarrow.fs.FileSelector(root))):
+            raise ValueError(f"{folder} holds shards without a manifest")
+        place = f"sequences-{uuid.uuid4().hex}"
+        out = fresh.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 6)
+        out.parquet(f"{_uri(folder)}/{place}")
+        draft = f"{root}/.draft-{uuid.uuid4().hex}"
+        with store.open_output_stream(draft) as f:
+            f.write(json.dumps({**wanted, "sequences": place}).encode())
+        store.move(draft, name)
+    return docs.sparkSession.read.schema(fresh.schema).parquet(f"{_uri(folder)}/{place}")
 
 
 def _write_shard(folder: str, shard: int, sizes: list[int], tokens: list[bytes], length: int) -> None:
@@ -148,13 +192,10 @@ def write_shards(
     ``ranks`` is a vocabulary of fewer than 65,536 tokens. Returns the index:
     ``slot``, ``shard``, ``doc_ids`` (documents with tokens in the sequence) and
     ``n_tokens``. Null and empty texts have no tokens and appear nowhere. Rows with
-    equal ids are texts of their own. Without sequences, no file is written.
+    equal ids are texts of their own. Without sequences, no shard is written. A
+    folder with shards of other texts or settings raises ``ValueError``.
     """
-    staged = token_sequences(docs, ranks, length).withColumn("__at", F.monotonically_increasing_id())
-    path = new_folder(docs.sparkSession, "sequences")
-    staged.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 6).parquet(path)
-    staged = docs.sparkSession.read.schema(staged.schema).parquet(path)
-
+    staged = _staged(docs, ranks, folder, length, {"per_shard": per_shard, "seed": seed})
     task = F.shiftright("__at", 33).alias("__task")
     counts = keep(staged.groupBy(task).agg(F.count("*").alias("n"), F.min("__at").alias("__from")), "counts")
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
@@ -164,8 +205,6 @@ def write_shards(
     placed = staged.withColumn("__task", task).join(F.broadcast(counts), "__task")  # a row for each task
     placed = placed.withColumn("slot", _slot_column(index, total, seed)).withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
     shards = max(1, -(-total // per_shard))
-    store, root = _open_folder(folder)
-    store.create_dir(root, recursive=True)
     ordered = placed.select("slot", "shard", "doc_ids", "n_tokens", _packed("tokens").alias("tokens"))
     ordered = ordered.repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
     kind = staged.schema["doc_ids"].dataType.simpleString()

@@ -49,6 +49,27 @@ def test_finished_shards_stay(spark, scratch):
     assert not [f for f in os.listdir(scratch) if f.startswith(".draft")]
 
 
+def test_resumed_runs_complete_the_same_shards(spark, scratch):
+    docs = spark.createDataFrame([(i, f"text {i} " * (5 + i)) for i in range(40)], "doc_id long, text string")
+    settings = {"length": 16, "per_shard": 10}
+    index = sorted(write_shards(docs.repartition(2), RANKS, scratch, **settings).collect())
+    names = sorted(f for f in os.listdir(scratch) if f.startswith("shard-"))
+    whole = {name: open(os.path.join(scratch, name), "rb").read() for name in names}
+    with open(os.path.join(scratch, names[1]), "wb"):  # as if this shard had not been finished
+        pass
+    assert sorted(write_shards(docs.repartition(5), RANKS, scratch, **settings).collect()) == index
+    assert {name: open(os.path.join(scratch, name), "rb").read() for name in names} == whole
+
+
+def test_shards_of_other_contents_are_refused(spark, scratch):
+    docs = spark.createDataFrame([(1, "a b c " * 50)], "doc_id long, text string")
+    write_shards(docs, RANKS, scratch, length=16)
+    with pytest.raises(ValueError, match="seed"):
+        write_shards(docs, RANKS, scratch, length=16, seed=1)
+    with pytest.raises(ValueError, match="texts"):
+        write_shards(docs.selectExpr("doc_id", "upper(text) text"), RANKS, scratch, length=16)
+
+
 def test_nothing_to_write(spark, scratch):
     docs = spark.createDataFrame([(1, None)], "doc_id long, text string")
     assert write_shards(docs, RANKS, scratch).count() == 0
