@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from critiq.llm import bpe_codec, html_text, mixing, nearest, ngram_join, pseudonyms, quality, secret_scan, token_counts, token_shards
-from critiq.llm.storage import new_folder
+from critiq.llm import archive, bpe_codec, clusters, html_text, mixing, nearest, ngram_join, pseudonyms, quality, secret_scan, token_counts, token_shards
+from critiq.llm.storage import keep, new_folder
 from critiq.llm.vocab import tokenizer_file
 
 #: Key of the pseudonyms; a real deployment passes its own secret.
@@ -87,3 +89,28 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
     return token_shards.write_shards(
         _documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken"), new_folder(spark, "shards")
     )
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written as web archives, found again by their URLs and read back."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    place = new_folder(spark, "archive")
+    archive.write_archive(pages.select(F.col("page_id").alias("id"), "url", F.col("html").alias("payload")), place)
+    records = archive.read_records(archive.find_captures(pages, place), place, payload=False)
+    ids = [F.col("record_id").cast("long").alias("page_id"), F.col("refers_to").cast("long").alias("refers_to")]
+    return records.select(ids[0], "payload_bytes", "payload_digest", "record_type", ids[1])
+
+
+def clustered_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every whole vector with its cluster of 40, its distance and the clusters' inertia."""
+    table = spark.read.parquet(f"{folder}/embeddings.parquet").where(F.size("embedding") == 64)
+    vectors = table.select(F.col("vec_id").alias("id"), nearest.scaled(F.col("embedding"), 256).alias("v"))
+    found = clusters.cluster_vectors(vectors, k=40, rounds=5, seed=2)
+    assigned = keep(found.assigned.withColumnRenamed("id", "vec_id"), "clusters")
+    inertia = {row.cluster: row.inertia for row in assigned.groupBy("cluster").agg(F.sum("distance").alias("inertia")).collect()}
+    rows = [
+        (number, inertia.get(number, 0), sum(inertia.values()), hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+        for number, centroid in enumerate(found.centroids.tolist())
+    ]
+    summary = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(summary), "cluster").select("vec_id", "cluster", "distance", *summary.columns[1:])

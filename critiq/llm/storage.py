@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +16,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The file system of a folder and the folder's path in it, for files that tasks write themselves."""
+    return pyarrow.fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+
+
 def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a table and return it as read back.
 
