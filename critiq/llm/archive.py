@@ -275,6 +275,14 @@ def _scan_blocks(folder: str):
     return run
 
 
+def _dealt(places: DataFrame, *keys: Column | str) -> DataFrame:
+    """Places in files dealt out to tasks in a set number.
+
+    Spark would join partitions by the size of the places, which says nothing of what is read from them.
+    """
+    return places.repartition(int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def find_captures(urls: DataFrame, folder: str) -> DataFrame:
     """The captures (``key``, ``archive``, ``offset``, ``length``) of the URLs in column ``url``.
 
@@ -284,7 +292,7 @@ def find_captures(urls: DataFrame, folder: str) -> DataFrame:
     keys = keep(urls.select(url_key(F.col("url")).alias("key")).distinct(), "keys")
     ordered = keys.repartitionByRange("key").sortWithinPartitions("key")
     blocks = ordered.mapInArrow(_locate(folder), "index string, offset long, length long, keys array<string>")
-    return blocks.repartition("index", "offset").mapInArrow(_scan_blocks(folder), _CAPTURE)
+    return _dealt(blocks, "index", "offset").mapInArrow(_scan_blocks(folder), _CAPTURE)
 
 
 def read_records(captures: DataFrame, folder: str, payload: bool = True) -> DataFrame:
@@ -312,6 +320,5 @@ def read_records(captures: DataFrame, folder: str, payload: bool = True) -> Data
                     rows.append((*known, content)[: len(kinds)])
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=names)
 
-    stretch = F.floor(F.col("offset") / READ_BYTES)
-    ordered = captures.repartition("archive", stretch).sortWithinPartitions("archive", "offset")
+    ordered = _dealt(captures, "archive", F.floor(F.col("offset") / READ_BYTES)).sortWithinPartitions("archive", "offset")
     return ordered.mapInArrow(run, fields)
