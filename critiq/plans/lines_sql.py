@@ -23,7 +23,7 @@ def _type_checks(src: str) -> str:
 
 # Every line with its trimmed text and its class: blank, valid or a reject reason.
 CLASSIFIED_LINES = rf"""
-t AS (SELECT *, regexp_replace(line, '^\s+|\s+$', '', 'g') AS tl FROM review_lines),
+t AS (SELECT *, trim(line, chr(32) || chr(9) || chr(10) || chr(13)) AS tl FROM review_lines),
 c AS (
   SELECT *, CASE WHEN tl = '' THEN 'blank'
                  WHEN NOT json_valid(tl) THEN 'not_json'

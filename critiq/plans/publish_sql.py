@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 PUBLISH_REVIEW_STREAM_SQL = r"""
-WITH t AS (SELECT line_id, regexp_replace(line, '^\s+|\s+$', '', 'g') AS tl FROM review_lines),
+WITH t AS (SELECT line_id, trim(line, chr(32) || chr(9) || chr(10) || chr(13)) AS tl FROM review_lines),
 c AS (SELECT line_id, tl,
              CASE WHEN octet_length(encode(tl)) > 1048576 THEN 'oversized'
                   WHEN NOT json_valid(tl) OR json_type(tl) <> 'OBJECT' THEN 'invalid'

@@ -1,6 +1,6 @@
 """Validating raw review JSON Lines and quarantining the lines that fail.
 
-A line is taken without outer white space.  Empty lines are blank and are
+A line is taken without outer spaces, tabs and line breaks.  Empty lines are blank and are
 neither kept nor rejected.  A line is valid when it is exactly one JSON object
 whose fields of the nine-field review schema have the right JSON types: stars
 a number, useful/funny/cool integers, the other fields strings; absent fields
@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from critiq.functions.dates import WHITE_SPACE
 from critiq.schema import INTEGER_FIELDS, NUMBER_FIELDS, REVIEW_SCHEMA, STRING_FIELDS
 
 MAX_RECORD_BYTES = 1_048_576
@@ -28,8 +27,18 @@ _END_MARK_JSON = '"\\u0000end-of-line\\u0000"'
 _END_MARK = "\u0000end-of-line\u0000"
 
 # The JSON reader's own limits would reject long or nested valid lines.  Depth
-# stays limited, as each level takes a part of the task's stack.
-_NO_LIMITS = {"maxStringLen": "2147483647", "maxNestingDepth": "3000", "maxNumLen": "2147483647"}
+# stays limited, as each level takes a part of the task's stack.  By default the
+# reader also takes single quotes, NaN and infinities, which are not JSON.
+_JSON_OPTIONS = {
+    "maxStringLen": "2147483647",
+    "maxNestingDepth": "3000",
+    "maxNumLen": "2147483647",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+
+# White space that may surround a JSON value.
+_JSON_SPACE = " \t\n\r"
 
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
@@ -37,7 +46,7 @@ _NUMBER_TYPES = _INTEGER_TYPES + ("DOUBLE", "FLOAT")
 
 def trim_outer(col: Column) -> Column:
     """``col`` without leading and trailing spaces, tabs and line breaks."""
-    return F.trim(col, F.lit(WHITE_SPACE))
+    return F.trim(col, F.lit(_JSON_SPACE))
 
 
 def _type_col(name: str) -> str:
@@ -75,7 +84,7 @@ def with_json_value(df: DataFrame, text_col: str) -> DataFrame:
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.concat(F.lit("["), F.col(text_col), F.lit("," + _END_MARK_JSON + "]"))
-    wrapped = df.withColumn("_w", F.from_json(text, "variant", _NO_LIMITS))
+    wrapped = df.withColumn("_w", F.from_json(text, "variant", _JSON_OPTIONS))
     w = F.col("_w")
     return wrapped.withColumn(
         "_one",
