@@ -165,7 +165,26 @@ c AS (SELECT sequence_number, shard_id, arrival_ts, data,
 SELECT sequence_number, shard_id, arrival_ts, reason, data FROM c WHERE reason IS NOT NULL
 """
 
-STREAM_JOB_SQL = {"stream_review_report": STREAM_REVIEW_REPORT_SQL}
+_ARRIVAL = "arrival_ts, length(sequence_number), sequence_number"
+
+STREAM_RATING_ALERTS_SQL = f"""
+WITH {DECODED},
+past AS (SELECT business_id, avg(stars) AS past_rating FROM business_reviews WHERE {_WITH_BIZ} GROUP BY business_id),
+live AS (
+  SELECT sequence_number, business_id, arrival_ts, past_rating,
+         avg(stars) OVER (PARTITION BY business_id ORDER BY {_ARRIVAL} ROWS 4 PRECEDING) AS recent_rating,
+         row_number() OVER (PARTITION BY business_id ORDER BY {_ARRIVAL}) AS place
+  FROM decoded JOIN past USING (business_id) WHERE stars IS NOT NULL AND past_rating IS NOT NULL
+),
+marked AS (SELECT *, place >= 5 AND recent_rating <= past_rating - 1.0 + 1e-9 AS low FROM live),
+followed AS (SELECT *, lag(low, 1, false) OVER (PARTITION BY business_id ORDER BY {_ARRIVAL}) AS was_low FROM marked)
+SELECT sequence_number, business_id, arrival_ts, recent_rating, past_rating FROM followed WHERE low AND NOT was_low
+"""
+
+STREAM_JOB_SQL = {
+    "stream_review_report": STREAM_REVIEW_REPORT_SQL,
+    "stream_rating_alerts": STREAM_RATING_ALERTS_SQL,
+}
 
 STREAM_QUERY_SQL = {
     "stream_quarantine": STREAM_QUARANTINE_SQL,

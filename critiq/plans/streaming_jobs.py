@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from critiq.operators.ratings import avg_rating_by_business
 from critiq.session import job_dir
-from critiq.sources.tables import table_path
-from critiq.streaming import decode, report
+from critiq.sources.tables import read_reviews, table_path
+from critiq.streaming import alerts, decode, report
 
 
 def stream_review_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -20,3 +21,16 @@ def stream_review_report(spark: SparkSession, data_dir: str, k: int = 5) -> Data
     for job in jobs:
         job.awaitTermination()
     return report.current_report(spark, f"{root}/out", k)
+
+
+def stream_rating_alerts(spark: SparkSession, data_dir: str, n: int = 5, drop: float = 1.0) -> DataFrame:
+    """Watch ``review_stream`` for businesses whose latest ``n`` ratings fall ``drop`` stars below their past average.
+
+    The averages of ``business_reviews`` are computed once and kept as a table, which every micro-batch joins.
+    """
+    root = job_dir(spark, "rating-alerts")
+    avg_rating_by_business(read_reviews(spark, data_dir)).write.parquet(f"{root}/past")
+    records = decode.read_record_stream(spark, table_path(data_dir, "review_stream"), max_files_per_trigger=1)
+    past = spark.read.parquet(f"{root}/past")
+    alerts.run_rating_alerts(records, past, f"{root}/alerts", f"{root}/checkpoint", n, drop).awaitTermination()
+    return alerts.current_alerts(spark, f"{root}/alerts")
