@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from critiq.operators import keywords, labels, quality, ratings
+from critiq.operators import fair_ratings, keywords, labels, quality, ratings
 from critiq.operators.histograms import equal_width_histogram
 from critiq.sources.tables import read_reviews
 
@@ -119,3 +119,8 @@ def trend_histogram(spark: SparkSession, data_dir: str, bins: int = 20) -> DataF
 
 def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.business_rating_trend(ratings.rating_by_business_year(read_reviews(spark, data_dir)))
+
+
+def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean ratings corrected for how harsh or generous each business's reviewers are elsewhere."""
+    return fair_ratings.reviewer_adjusted_ratings(read_reviews(spark, data_dir))
