@@ -100,3 +100,47 @@ def approx_top_keywords(reviews: DataFrame, k: int = 10, tracked: int = 10_000)
     sketched = keyword_occurrences(reviews).agg(F.expr(f"approx_top_k(keyword, {int(k)}, {int(tracked)})").alias("top"))
     found = sketched.select(F.inline("top")).select(F.col("item").alias("keyword"), "count")
     return top_k(found, by_count(), k).select("rank", "keyword", "count")
+
+
+STAR_VALUES = (1.0, 2.0, 3.0, 4.0, 5.0)
+
+
+def rating_lexicon(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
+    """Valence of each keyword: the mean stars of its reviews less the mean of all reviews.
+
+    A keyword counts once for each review row and needs ``min_reviews`` of them. Rows
+    without whole stars from 1 to 5 take no part; rows without text count in the overall mean.
+    """
+    rated = reviews.where(F.col("stars").between(1.0, 5.0))
+    overall = rated.select(F.avg("stars")).scalar()
+    words = rated.select("stars", F.explode(F.array_distinct(keyword_tokens(F.col("text")))).alias("token"))
+    found = words.groupBy("token").agg(F.count("*").alias("reviews"), F.avg("stars").alias("mean"))
+    return found.where(F.col("reviews") >= min_reviews).select("token", "reviews", (F.col("mean") - overall).alias("mean_valence"))
+
+
+def keyword_lift_by_stars(reviews: DataFrame, k: int = 10) -> DataFrame:
+    """Per star value, the ``k`` keywords whose share of its reviews most exceeds their share of all reviews.
+
+    Shares count review rows with the keyword. For one star value the difference of
+    the two shares has a fixed denominator, so keywords are ranked by its numerator, a
+    whole number, and ties are exact.
+    """
+    rated = reviews.where(F.col("stars").isin(*STAR_VALUES)).select("stars", "text")
+    per_star = lambda count: [count(F.when(F.col("stars") == s, 1)).alias(f"s{i}") for i, s in enumerate(STAR_VALUES)]
+    totals = rated.agg(*per_star(F.count)).first()
+    words = rated.select("stars", F.explode(F.array_distinct(keyword_tokens(F.col("text")))).alias("keyword"))
+    counts = words.groupBy("keyword").agg(F.count("*").alias("all"), *per_star(F.count))
+    stars = [
+        F.struct(F.lit(s).alias("stars"), F.col(f"s{i}").alias("reviews"), F.lit(totals[i]).alias("of"))
+        for i, s in enumerate(STAR_VALUES)
+        if totals[i]
+    ]
+    if not stars:
+        return counts.selectExpr("0D stars", "0 rank", "keyword", "all reviews", "0D share", "0D overall_share", "0D lift").limit(0)
+    rows = counts.select("keyword", "all", F.inline(F.array(*stars)))
+    exact = lambda name: F.col(name).cast("decimal(19,0)")
+    excess = exact("reviews") * F.lit(sum(totals)).cast("decimal(19,0)") - exact("all") * exact("of")
+    ahead = rows.withColumn("excess", excess).where("excess > 0")
+    ranked = top_k_per_group(ahead, ["stars"], [F.col("excess").desc(), F.col("keyword").asc()], k)
+    share, overall = F.col("reviews") / F.col("of"), F.col("all") / F.lit(sum(totals))
+    return ranked.select("stars", "rank", "keyword", "reviews", share.alias("share"), overall.alias("overall_share"), (share / overall).alias("lift"))

@@ -56,6 +56,23 @@ def upsert(items: DataFrame, writes: DataFrame) -> DataFrame:
     return current_items(items.select(*cols).unionByName(writes.select(*cols)))
 
 
+def changed_items(writes: DataFrame, since: Column) -> DataFrame:
+    """Current items that a store lacks (``insert``) or holds at another value (``update``).
+
+    The store holds the items of all writes before ``since``. Values compare as
+    text, null only with null. Both states come from one aggregation over the writes.
+    """
+    write = F.struct("written_at", "write_id", "value")
+    both = (
+        writes.withColumn("key", clean_key(F.col("key")))
+        .groupBy(*ITEM)
+        .agg(F.max(write).alias("now"), F.max(F.when(F.col("written_at") < since, write)).alias("old"))
+    )
+    changed = F.col("old").isNull() | ~F.col("old.value").eqNullSafe(F.col("now.value"))
+    action = F.when(F.col("old").isNull(), "insert").otherwise("update").alias("action")
+    return both.where(changed).select(*ITEM, action, F.col("old.value").alias("old_value"), "now.value")
+
+
 def save_items(items: DataFrame, path: str) -> None:
     """Keep the merged items as a Parquet table."""
     items.write.mode("overwrite").parquet(path)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from critiq.functions.dates import utc_from_text
 from critiq.operators import results
 from critiq.session import job_dir
+from critiq.sources.results import ItemStore
+from critiq.sources.store_sync import CHANGE_SCHEMA, AcceptAllStore, sync_store
 from critiq.sources.tables import read_table
 
 
@@ -53,3 +59,15 @@ def store_sentiment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_keyword_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.store_keyword_ranking(_items(spark, data_dir))
+
+
+def result_store_sync(
+    spark: SparkSession,
+    data_dir: str,
+    since: str = "2024-11-01 00:00:00",
+    client_for: Callable[[str], ItemStore] = lambda store: AcceptAllStore(),
+) -> DataFrame:
+    """Put the items that are new or changed since ``since`` (UTC) into an external store, once, and return them."""
+    changes = results.changed_items(read_table(spark, data_dir, "result_writes"), utc_from_text(F.lit(since)))
+    ledger = sync_store(changes, job_dir(spark, "store-sync"), client_for)
+    return ledger.select(*[field.split()[0] for field in CHANGE_SCHEMA.split(", ")])

@@ -83,7 +83,18 @@ SELECT CAST(row_number() OVER (ORDER BY number DESC NULLS LAST, keyword) AS INTE
 FROM vals
 """
 
+RESULT_STORE_SYNC_SQL = f"""
+WITH {_RANKED_WRITES},
+o AS (SELECT *, row_number() OVER (PARTITION BY store, analysis_type, k ORDER BY written_at DESC, write_id DESC) AS place
+      FROM w WHERE written_at < TIMESTAMP '2024-11-01 00:00:00'),
+old AS (SELECT store, analysis_type, k AS key, value AS old_value, true AS known FROM o WHERE place = 1)
+SELECT store, analysis_type, key, CASE WHEN known THEN 'update' ELSE 'insert' END AS action, old_value, value
+FROM items LEFT JOIN old USING (store, analysis_type, key)
+WHERE known IS NULL OR value IS DISTINCT FROM old_value
+"""
+
 RESULT_QUERY_SQL = {
+    "result_store_sync": RESULT_STORE_SYNC_SQL,
     "result_store_upsert": RESULT_STORE_UPSERT_SQL,
     "export_result_store": EXPORT_RESULT_STORE_SQL,
     "parse_result_items": PARSE_RESULT_ITEMS_SQL,

@@ -124,3 +124,8 @@ def business_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean ratings corrected for how harsh or generous each business's reviewers are elsewhere."""
     return fair_ratings.reviewer_adjusted_ratings(read_reviews(spark, data_dir))
+
+
+def keyword_lift_by_stars(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Complaint and praise vocabularies: the keywords that stand out at each star value."""
+    return keywords.keyword_lift_by_stars(read_reviews(spark, data_dir), k)

@@ -65,13 +65,20 @@ def put_items(
     items.select("analysis_type", "key", "value").foreachPartition(write)
 
 
-def _send(client: ItemStore, batch, attempts: int, sleep) -> None:
+def refused_items(client: ItemStore, batch: list[tuple], attempts: int, sleep: Callable[[float], None]) -> list[tuple]:
+    """Put a batch, then again what was refused; the items still refused after ``attempts``."""
     pending = list(batch)
     for attempt in range(attempts):
         if attempt:
-            sleep(min(2.0 ** attempt, 30.0))
+            sleep(min(2.0**attempt, 30.0))
         acks = client.put_items(pending)
         pending = [item for item, ok in zip(pending, acks) if not ok]
         if not pending:
-            return
-    raise RuntimeError(f"{len(pending)} result items refused after {attempts} attempts")
+            break
+    return pending
+
+
+def _send(client: ItemStore, batch, attempts: int, sleep) -> None:
+    refused = refused_items(client, batch, attempts, sleep)
+    if refused:
+        raise RuntimeError(f"{len(refused)} result items refused after {attempts} attempts")
