@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from critiq.functions.ranking import dense_index, sorted_partitions
+from critiq.session import materialised
 
 MIB = 1_048_576
 DEFAULT_TARGETS_MIB = (512, 1024, 2048, 3072, 5120)
@@ -40,48 +41,14 @@ def candidates(lines: DataFrame) -> DataFrame:
     return dense_index(sorted_partitions(sized, [F.col("line_id")], parts), "idx")
 
 
-def _draws(cands: DataFrame, n: int, count: int, target_mib: int, seed: int) -> DataFrame:
-    spark = cands.sparkSession
-    picks = spark.range(count).select(
-        F.col("id").alias("draw"),
-        F.pmod(F.xxhash64(F.lit(seed), F.lit(target_mib), F.col("id")), F.lit(n)).alias("idx"),
-    )
-    return picks.join(cands, "idx").select("draw", "line_id", "size")
-
-
-def draws_for_target(
-    cands: DataFrame, n: int, mean_size: float, target_mib: int, seed: int, unit: int = MIB
-) -> DataFrame:
-    """The kept draws of one target: (target_mib, draw, line_id)."""
-    budget = target_mib * unit
-    count = int(math.ceil(budget / mean_size * 1.05)) + 1000
-    while True:
-        drawn = _draws(cands, n, count, target_mib, seed)
-        total = drawn.agg(F.sum("size")).first()[0] or 0
-        if total >= budget:
-            break
-        count = int(count * 1.5) + 1000
-    blocked = drawn.withColumn("block", F.floor(F.col("draw") / BLOCK))
-    within = blocked.withColumn(
-        "run",
-        F.sum("size").over(
-            Window.partitionBy("block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    block_sums = blocked.groupBy("block").agg(F.sum("size").alias("bytes"))
-    offsets = block_sums.select(
-        "block",
-        F.coalesce(
-            F.sum("bytes").over(Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ).alias("offset"),
-    )
-    placed = within.join(F.broadcast(offsets), "block").withColumn(
-        "before", F.col("offset") + F.col("run") - F.col("size")
-    )
-    return placed.where(F.col("before") < budget).select(
-        F.lit(target_mib).cast("int").alias("target_mib"), "draw", "line_id"
-    )
+def _drawn(cands: DataFrame, n: int, counts: dict[int, int], seed: int) -> DataFrame:
+    """The given number of draws for each target, with their lines and sizes, from one join."""
+    picks = None
+    for target, count in counts.items():
+        idx = F.pmod(F.xxhash64(F.lit(seed), F.lit(target), F.col("id")), F.lit(n)).alias("idx")
+        part = cands.sparkSession.range(count).select(F.lit(target).cast("int").alias("target_mib"), F.col("id").alias("draw"), idx)
+        picks = part if picks is None else picks.unionByName(part)
+    return picks.join(cands, "idx").select("target_mib", "draw", "line_id", "size")
 
 
 def resample_draws(
@@ -91,34 +58,37 @@ def resample_draws(
     unit: int = MIB,
 ) -> DataFrame:
     """One row per kept draw of every target: (target_mib, draw, line_id)."""
-    cands = candidates(lines).persist()
+    cands = materialised(candidates(lines))
     stats = cands.agg(F.count(F.lit(1)).alias("n"), F.avg("size").alias("mean")).first()
     if not stats["n"]:
         return lines.sparkSession.createDataFrame([], "target_mib int, draw long, line_id long")
-    out = None
-    for t in targets_mib:
-        part = draws_for_target(cands, stats["n"], stats["mean"], t, seed, unit)
-        out = part if out is None else out.unionByName(part)
-    return out
+    counts = {target: math.ceil(target * unit / stats["mean"] * 1.05) + 1000 for target in targets_mib}
+    while True:
+        drawn = materialised(_drawn(cands, stats["n"], counts, seed))
+        blocks = drawn.groupBy("target_mib", F.floor(F.col("draw") / BLOCK).alias("block")).agg(F.sum("size").alias("bytes"))
+        blocks = materialised(blocks)
+        totals = {row.target_mib: row.total for row in blocks.groupBy("target_mib").agg(F.sum("bytes").alias("total")).collect()}
+        short = [target for target in counts if totals[target] < target * unit]
+        if not short:
+            break
+        counts.update({target: int(counts[target] * 1.5) for target in short})
+    earlier = Window.partitionBy("target_mib").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("target_mib", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("offset"))
+    within = Window.partitionBy("target_mib", "block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
+    placed = drawn.withColumn("block", F.floor(F.col("draw") / BLOCK)).withColumn("run", F.sum("size").over(within))
+    placed = placed.join(F.broadcast(offsets), ["target_mib", "block"])  # a row for each BLOCK draws
+    before = F.col("offset") + F.col("run") - F.col("size")
+    return placed.where(before < F.col("target_mib").cast("long") * unit).select("target_mib", "draw", "line_id")
 
 
-def write_datasets(lines: DataFrame, draws: DataFrame, out_dir: str) -> DataFrame:
+def write_datasets(lines: DataFrame, draws: DataFrame, out_dir: str, compression: str = "none") -> DataFrame:
     """Write each target's draws as JSON Lines in draw order; records and bytes per target.
 
     Range partitioning by (target, draw) and a per-task sort keep the files of
     a dataset in draw order: part files follow the ranges.
     """
     text = lines.select("line_id", F.regexp_replace("line", r"\s+$", "").alias("value"))
-    rows = draws.join(text, "line_id")
-    (
-        rows.repartitionByRange("target_mib", "draw")
-        .sortWithinPartitions("target_mib", "draw")
-        .select("target_mib", "value")
-        .write.mode("overwrite")
-        .partitionBy("target_mib")
-        .text(out_dir)
-    )
-    return rows.groupBy("target_mib").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.sum(F.octet_length("value") + 1).alias("bytes"),
-    )
+    rows = draws.join(text, "line_id").repartitionByRange("target_mib", "draw").sortWithinPartitions("target_mib", "draw")
+    rows.select("target_mib", "value").write.mode("overwrite").partitionBy("target_mib").option("compression", compression).text(out_dir)
+    sizes = text.select("line_id", (F.octet_length("value") + 1).alias("size"))
+    return draws.join(sizes, "line_id").groupBy("target_mib").agg(F.count("*").alias("records"), F.sum("size").alias("bytes"))

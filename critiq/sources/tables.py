@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from critiq.schema import REVIEW_SCHEMA
 from critiq.sources.ingest import classify_lines, valid_records
 
 
@@ -17,8 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed review records (``business_reviews``)."""
-    return read_table(spark, data_dir, "business_reviews")
+    """The typed review records (``business_reviews``), with the fixed nine fields."""
+    return spark.read.schema(REVIEW_SCHEMA).parquet(table_path(data_dir, "business_reviews"))
 
 
 def read_review_json(spark: SparkSession, path: str) -> DataFrame:

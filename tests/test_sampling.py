@@ -1,10 +1,15 @@
 """Resampling laws: sizes, draw numbering, determinism and uniformity."""
 
 import collections
+import glob
+import gzip
+import os
 
 from pyspark.sql import functions as F
 
 from critiq.operators import sampling
+from critiq.plans import sampling as plans
+from critiq.sources.tables import read_table
 
 
 def _lines(spark, sizes):
@@ -46,3 +51,17 @@ def test_draws_are_uniform(spark):
     expected = n / 20
     chi2 = sum((counts.get(i, 0) - expected) ** 2 / expected for i in range(20))
     assert len(counts) == 20 and chi2 < 43.8  # 0.001 critical value, 19 degrees of freedom
+
+
+def test_datasets_are_written_in_draw_order(spark, scratch):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    draws = plans.resample_review_files(spark, folder, targets_mib=(1, 3), out_dir=scratch)
+    text = {r.line_id: r.line.rstrip() for r in read_table(spark, folder, "review_lines").collect()}
+    report = {r.target_mib: (r.records, r.bytes) for r in spark.read.json(f"{scratch}/report").collect()}
+    for target in (1, 3):
+        wanted = [text[r.line_id] for r in draws.where(F.col("target_mib") == target).orderBy("draw").collect()]
+        files = sorted(glob.glob(f"{scratch}/datasets/target_mib={target}/part-*.gz"))
+        found = "".join(gzip.open(name, "rt", encoding="utf-8", newline="\n").read() for name in files)
+        assert found == "".join(line + "\n" for line in wanted)
+        assert report[target] == (len(wanted), len(found.encode()))
+        assert report[target][1] >= target << 20 > report[target][1] - len(wanted[-1].encode()) - 1
