@@ -12,12 +12,12 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.operators.results import ITEM
 from critiq.sources.results import ItemStore, refused_items
+from critiq.sources.tables import is_written
 
 CHANGE_SCHEMA = "store string, analysis_type string, key string, action string, old_value string, value string"
 _OUTCOME_SCHEMA = "store string, analysis_type string, key string, sent boolean"
@@ -46,22 +46,12 @@ def _put(client_for: Callable[[str], ItemStore], batch_size: int, attempts: int,
     return put
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
     """The changes of a sync, each with ``sent``: whether the store has taken it."""
-    outcomes = _read(spark, f"{ledger}/outcomes", _OUTCOME_SCHEMA)
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{ledger}/changes")
-    if outcomes is None:
+    if not is_written(spark, f"{ledger}/outcomes"):
         return changes.withColumn("sent", F.lit(False))
-    taken = outcomes.where("sent").select(*ITEM, "sent")
+    taken = spark.read.schema(_OUTCOME_SCHEMA).parquet(f"{ledger}/outcomes").where("sent").select(*ITEM, "sent")
     return changes.join(taken, ITEM, "left").withColumn("sent", F.coalesce("sent", F.lit(False)))
 
 
@@ -80,7 +70,7 @@ def sync_store(
     ledger that already has changes is continued with these.
     """
     spark, ledger = changes.sparkSession, ledger.rstrip("/")
-    if _read(spark, f"{ledger}/changes/_SUCCESS", CHANGE_SCHEMA) is None:
+    if not is_written(spark, f"{ledger}/changes"):
         changes.write.mode("overwrite").parquet(f"{ledger}/changes")
     waiting = read_ledger(spark, ledger).where("not sent").select(*ITEM, "value")
     outcomes = waiting.mapInPandas(_put(client_for, batch_size, attempts, sleep), _OUTCOME_SCHEMA)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from critiq.schema import REVIEW_SCHEMA
@@ -31,3 +32,14 @@ def stream_path(path: str) -> str:
     """``path`` as a file stream takes it: one Parquet file becomes a glob that matches it alone."""
     folder, _, name = path.rpartition("/")
     return f"{folder}/{{{name}}}" if folder and name.endswith(".parquet") else path
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a Spark job has written the folder ``path`` to its end."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from critiq.sources.ingest import MAX_RECORD_BYTES, trim_outer, with_json_value
-from critiq.sources.tables import stream_path
+from critiq.sources.tables import is_written, stream_path
 
 DEFAULT_PARTITION = "default_partition"
 MAX_REQUEST_RECORDS = 500
@@ -184,22 +184,44 @@ def publish_lines(
 LINE_SCHEMA = "line_id long, source_file string, line string"
 
 
+#: Lines whose delivery is recorded together; a stop repeats these at most.
+STEP_LINES = 1_000_000
+
+
 class ResumablePublisher:
     """Per-batch step of the incremental producer: frame, deliver, report.
 
-    The report of batch ``b`` is written to ``<report_dir>/batch=<b>`` with
-    overwrite, so a batch replayed after a stop (its records may reach the
-    sink twice) still leaves each line_id once in the report.
+    A batch's lines are framed once, into a table with the batch's steps: stretches of
+    about ``step_lines`` lines in line_id order. Each step is delivered and its
+    report written before the next begins. A batch replayed after a stop
+    goes on with the first step without a report, so its records before that are not
+    sent again, and each line_id is once in the report.
     """
 
-    def __init__(self, report_dir: str, sink_factory: Callable[[], RecordSink] = AcceptAllSink, **kwargs):
+    def __init__(
+        self, report_dir: str, sink_factory: Callable[[], RecordSink] = AcceptAllSink, step_lines: int = STEP_LINES, **kwargs
+    ):
         self.report_dir = report_dir.rstrip("/")
-        self.sink_factory = sink_factory
+        self.sink_factory, self.step_lines = sink_factory, step_lines
         self.kwargs = kwargs
 
+    def _framed(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's framed lines with their ``step``; readers of the report skip their folder."""
+        spark, path = lines.sparkSession, f"{self.report_dir}/_framed/batch={batch_id}"
+        if not is_written(spark, path):
+            steps = -(-lines.count() // self.step_lines)
+            ends = lines.approxQuantile("line_id", [i / steps for i in range(1, steps)], 0.001) if steps > 1 else []
+            step = sum(((F.col("line_id") > end).cast("int") for end in sorted(set(ends))), F.lit(0))
+            frame_lines(lines).withColumn("step", step).write.mode("overwrite").partitionBy("step").parquet(path)
+        return spark.read.schema(REPORT_SCHEMA + ", step int").parquet(path)
+
     def process(self, lines: DataFrame, batch_id: int) -> None:
-        report = publish_lines(lines, self.sink_factory, **self.kwargs)
-        report.write.mode("overwrite").parquet(f"{self.report_dir}/batch={batch_id}")
+        framed = self._framed(lines, batch_id)
+        for step in sorted(row.step for row in framed.select("step").distinct().collect()):
+            path = f"{self.report_dir}/batch={batch_id}/step={step}"
+            if not is_written(lines.sparkSession, path):
+                report = deliver_records(framed.where(F.col("step") == step), self.sink_factory, **self.kwargs)
+                report.write.mode("overwrite").parquet(path)
 
 
 def run_resumable_publish(
@@ -215,10 +237,9 @@ def run_resumable_publish(
 
     ``source_dir`` may also be one file.
 
-    Progress is the streaming checkpoint: a file's batch is committed only
-    after its records were delivered and its report written, so a restart
-    resumes after the last committed batch without skipping lines, and a
-    restart after a complete run delivers nothing.
+    Progress is the streaming checkpoint, and within a file the report of each step
+    (``ResumablePublisher``). A restart resumes after the last reported step without
+    skipping lines, and a restart after a complete run delivers nothing.
     """
     lines = (
         spark.readStream.schema(LINE_SCHEMA)

@@ -3,6 +3,8 @@
 import json
 import os
 
+import pytest
+
 from critiq.plans import publish as plans
 from critiq.plans.publish_sql import PUBLISH_QUERY_SQL
 from critiq.streaming import publish
@@ -91,3 +93,36 @@ def test_framing_limits_and_default_key(spark):
         3: ("framed", "default_partition"), 5: ("invalid", None), 6: ("framed", "default_partition"),
         7: ("framed", "b_9"),
     }
+
+
+class StoppingSink:
+    """Notes what it gets in a file and breaks down at one made-up line, until told not to."""
+
+    def __init__(self, path):
+        self.path = path
+
+    def put_records(self, records):
+        if any(b"stop" in data for _, data in records) and not os.path.exists(f"{self.path}.mended"):
+            os._exit(1)
+        with open(self.path, "ab") as f:
+            f.writelines(data + b"\n" for _, data in records)
+        return [True] * len(records)
+
+
+def test_a_stop_inside_a_file_resumes_after_the_last_reported_step(spark, scratch):
+    rows = [(i, "f", "" if i == 7 else f'{{"n": {i}, "at": "{"stop" if i == 65 else "go"}"}}') for i in range(100)]
+    spark.createDataFrame(rows, publish.LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/lines")
+    path = f"{scratch}/sent"
+    run = lambda: publish.run_resumable_publish(
+        spark, f"{scratch}/lines", f"{scratch}/report", f"{scratch}/ck", lambda: StoppingSink(path), step_lines=10
+    )
+    with pytest.raises(Exception):
+        run().awaitTermination()
+    before = open(path).read().splitlines()
+    assert 40 < len(before) < 70
+    open(f"{path}.mended", "w").close()
+    run().awaitTermination()
+    after = open(path).read().splitlines()[len(before) :]
+    assert len(before) + len(after) == 99 and set(before) | set(after) == {line for _, _, line in rows if line}
+    report = publish.read_report(spark, f"{scratch}/report").collect()
+    assert sorted(r.line_id for r in report) == [i for i in range(100) if i != 7] and {r.status for r in report} == {"sent"}
