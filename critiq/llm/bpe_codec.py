@@ -15,11 +15,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame
 
 from critiq.llm.arrow import with_text_columns
-from critiq.llm.vocab import load_byte_bpe
+from critiq.llm.vocab import ByteLevelEncoding, load_byte_bpe
 from critiq.llm.words import TextBatch
 
 #: Words under the rolling hash, and average words in a chunk.
@@ -45,14 +44,14 @@ class Chunk:
 class ChunkEncoder:
     """Encodes texts from remembered chunks, exactly as a whole."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
+    def __init__(self, encoding: ByteLevelEncoding):
         self.encoding = encoding
         self.known: dict[str, Chunk] = {}
         self.joins: dict[tuple[str, str], bool] = {}
         self.held = self.encoded = 0
 
     def _encode(self, text: str) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text, allowed_special="all").view(np.int32)
+        return self.encoding.ids(text, special=True).view(np.int32)
 
     def _chunk(self, text: str) -> Chunk:
         ids = self._encode(text)

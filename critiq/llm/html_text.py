@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import defaultdict
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,7 +22,8 @@ _TOKEN = re.compile(
 )
 _SPACE = re.compile(r"[ \t\n\f\r]+")
 _ATTRIBUTE = re.compile(r"""([^ \t\n\f\r/=>]+)(?:[ \t\n\f\r]*=[ \t\n\f\r]*(?:"([^"]*)(?:"|\Z)|'([^']*)(?:'|\Z)|([^ \t\n\f\r>]*)))?""")
-_HIDING = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+_REMOVED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(\w+)", re.I)
 _NUMBER = re.compile(r"\s*(-?\d{1,9})")
 
 #: Elements without content.
@@ -80,12 +82,20 @@ def _attributes(source: str) -> dict[str, str]:
     return found
 
 
-def _hides(source: str) -> bool:
+def _hiding(source: str) -> tuple[bool, bool | None]:
+    """Whether attributes take an element away, and whether they make it visible, if they say so."""
     low = source.lower()
     if "hidden" not in low and "style" not in low:
-        return False
+        return False, None
     known = _attributes(source)
-    return "hidden" in known or _HIDING.search(html.unescape(known.get("style", ""))) is not None
+    style = html.unescape(known.get("style", ""))
+    visibility = _VISIBILITY.findall(style)
+    return "hidden" in known or _REMOVED.search(style) is not None, visibility[-1].lower() == "visible" if visibility else None
+
+
+def _span(attributes: dict[str, str], name: str) -> int:
+    found = _NUMBER.match(attributes.get(name, ""))
+    return min(max(int(found[1]), 1), 1000) if found else 1
 
 
 class _Box:
@@ -124,23 +134,59 @@ class _Box:
         return self.lines
 
 
+#: Columns are padded to this width at most; rows with a wider cell are printed cell by cell.
+WIDEST = 60
+
+
+class _Cell:
+    def __init__(self, lines: list[str], across: int, down: int):
+        self.lines, self.across, self.down = lines, across, down
+        self.width = max(map(len, lines), default=0)
+
+
 class _Table:
     def __init__(self):
-        self.rows: list[list[list[str]]] = []
+        self.rows: list[list[_Cell]] = []
+        #: Columns and rows that the cells now open span.
+        self.spans: list[tuple[int, int]] = []
 
-    def lines(self) -> list[str]:
-        """Cells side by side, columns padded to their widest line."""
-        widths: list[int] = []
-        for row in self.rows:
-            for i, cell in enumerate(row):
-                if i == len(widths):
-                    widths.append(0)
-                widths[i] = max(widths[i], *map(len, cell), 0) if cell else widths[i]
+    def _placed(self) -> list[list[tuple[int, _Cell]]]:
+        """Each row's cells with their first columns, beside cells that reach down from above."""
+        taken: dict[int, int] = {}
         out = []
         for row in self.rows:
-            for k in range(max(map(len, row), default=0)):
-                cells = [(cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)]
-                out.append("  ".join(cells).rstrip())
+            column, placed = 0, []
+            for cell in row:
+                while taken.get(column, 0) > 0:
+                    column += 1
+                placed.append((column, cell))
+                taken.update({column + i: cell.down for i in range(cell.across) if cell.down > 1})
+                column += cell.across
+            taken = {at: rest - 1 for at, rest in taken.items() if rest > 1}
+            out.append(placed)
+        return out
+
+    def lines(self) -> list[str]:
+        """Cells side by side, each column as wide as its widest cell."""
+        rows, widths = self._placed(), defaultdict(int)
+        aligned = [all(cell.width <= WIDEST for _, cell in row) for row in rows]
+        for row, fits in zip(rows, aligned):
+            for column, cell in row:
+                widths[column] = max(widths[column], cell.width if fits and cell.across == 1 else 0)
+        starts, at = {}, 0
+        for column in sorted(widths):
+            starts[column], at = at, at + widths[column] + 2 * (widths[column] > 0)
+        out = []
+        for row, fits in zip(rows, aligned):
+            if not fits:
+                out += [line for _, cell in row for line in cell.lines]
+                continue
+            for k in range(max((len(cell.lines) for _, cell in row), default=0)):
+                line = ""
+                for column, cell in row:
+                    if k < len(cell.lines) and cell.lines[k]:
+                        line = (line + "  " * bool(line)).ljust(starts[column]) + cell.lines[k]
+                out.append(line)
         return out
 
 
@@ -149,6 +195,10 @@ class _Page:
 
     def __init__(self):
         self.open: list[str] = []
+        #: Where each name is open, so that none is searched for.
+        self.places: dict[str, list[int]] = defaultdict(list)
+        self.visible = [True]
+        self.folded = [False]
         self.hidden = 0
         self.drawings = 0
         self.unseen: list[bool] = []
@@ -164,13 +214,18 @@ class _Page:
             self._end_implied(frozenset(_UNSEEN_IN), _HOLDS_HTML)
         if name in _ENDED_BY:
             self._end_implied(*_ENDED_BY[name])
-        if name in BLOCK and "p" in self.open:
+        if name in BLOCK and self.places["p"]:
             self._end_implied(frozenset(["p"]), _SCOPE)
-        seen = not (name in UNSEEN or _hides(attributes) or self.drawings and self._undrawn(name))
+        removed, visible = _hiding(attributes)
+        folded = self.folded[-1] and name != "summary"
+        seen = not (name in UNSEEN or removed or folded or self.drawings and self._undrawn(name))
         if name in VOID:
             if seen and not self.hidden:
                 self._void(name, attributes)
             return
+        self.places[name].append(len(self.open))
+        self.visible.append(self.visible[-1] if visible is None else visible)
+        self.folded.append(name == "details" and "open" not in _attributes(attributes))
         self.open.append(name)
         self.unseen.append(not seen)
         self.hidden += not seen
@@ -181,7 +236,7 @@ class _Page:
             self._close(len(self.open) - 1)
 
     def _undrawn(self, name: str) -> bool:
-        return any(name in unseen and drawing in self.open for drawing, unseen in _UNSEEN_IN.items())
+        return any(name in unseen and self.places[drawing] for drawing, unseen in _UNSEEN_IN.items())
 
     def _void(self, name: str, attributes: str) -> None:
         box = self.boxes[-1]
@@ -193,12 +248,13 @@ class _Page:
             self.text(_attributes(attributes).get("alt", ""))
 
     def _end_implied(self, ended: frozenset, limit: frozenset) -> None:
-        for i in range(len(self.open) - 1, -1, -1):
-            if self.open[i] in ended:
-                self._close(i)
-                return
-            if self.open[i] in limit:
-                return
+        at = self._last(ended)
+        if at >= 0 and at >= self._last(limit):
+            self._close(at)
+
+    def _last(self, names: frozenset) -> int:
+        """Depth of the innermost open element of these names, or -1."""
+        return max((self.places[name][-1] for name in names if self.places[name]), default=-1)
 
     def end(self, name: str) -> None:
         if name == "br":
@@ -211,6 +267,9 @@ class _Page:
     def _close(self, depth: int) -> None:
         while len(self.open) > depth:
             name, was_hidden = self.open.pop(), self.hidden
+            self.places[name].pop()
+            self.visible.pop()
+            self.folded.pop()
             self.hidden -= self.unseen.pop()
             self.drawings -= name in _UNSEEN_IN
             if not was_hidden:
@@ -221,6 +280,8 @@ class _Page:
         if name in ("td", "th") and self.tables:
             if not self.tables[-1].rows:
                 self.tables[-1].rows.append([])
+            known = _attributes(attributes)
+            self.tables[-1].spans.append((_span(known, "colspan"), _span(known, "rowspan")))
             self.boxes.append(_Box())
             return
         if name in SPACED and not (name in LISTS and box.indent):
@@ -248,7 +309,7 @@ class _Page:
     def _leave(self, name: str) -> None:
         if name in ("td", "th") and self.tables:
             cell = self.boxes.pop().done()
-            self.tables[-1].rows[-1].append(cell)
+            self.tables[-1].rows[-1].append(_Cell(cell, *self.tables[-1].spans.pop()))
             return
         box = self.boxes[-1]
         if name in SPACED and not (name in LISTS and len(box.indent) > 1):
@@ -273,7 +334,7 @@ class _Page:
             box.gap = True
 
     def text(self, text: str) -> None:
-        if self.hidden:
+        if self.hidden or not self.visible[-1] or self.folded[-1]:
             return
         if "&" in text:
             text = html.unescape(text)

@@ -45,7 +45,8 @@ def share_budget(
     nodes = leaves.groupBy().agg(F.sum(capacity).alias("all"), F.sum("tokens").alias("once"))
     wanted = F.least(F.lit(total).cast("long") if total is not None else F.col("once"), F.col("all"))
     budgets = nodes.select(F.lit("").alias("__parent"), wanted.cast("double").alias("__given"))
-    path = lambda n: F.concat_ws("/", *levels[:n]) if n else F.lit("")
+    # A slash in a name is doubled, so no two nodes share a path.
+    path = lambda n: F.concat_ws("/", *[F.replace(F.col(level), F.lit("/"), F.lit("//")) for level in levels[:n]]) if n else F.lit("")
     for depth in range(1, len(levels) + 1):
         nodes = leaves.groupBy(path(depth - 1).alias("__parent"), path(depth).alias("__node")).agg(
             F.sum(capacity).cast("double").alias("cap"), F.sum("tokens").alias("tokens")
@@ -79,8 +80,8 @@ def mix_sources(
 
     ``levels`` names the tree's levels from the root down and gives each row's
     node; nulls form nodes named "null". ``weights`` maps node paths such as
-    ``prose/en`` to weights among siblings; others weigh their tokens to
-    ``power``. ``total`` is the number of tokens to take, by default as many as
+    ``prose/en`` to weights among siblings, with a slash inside a name written twice;
+    others weigh their tokens to ``power``. ``total`` is the number of tokens to take, by default as many as
     exist; no document is taken more than ``epochs`` times. ``tokens`` is each
     row's size, and null counts as 0.
 
@@ -117,8 +118,8 @@ def mix_sources(
     ends = last.join(ends, names, "left").select(*names, F.coalesce("end", edge).alias("end"))
     plan = keep(plan.join(ends, names, "left").drop("rest"), "cuts")
 
-    taken = docs.select("*", *leaf, identity).join(plan, names)
-    times = F.col("whole") + F.when(place <= F.col("end"), 1).otherwise(0)
+    taken = docs.select("*", *leaf, identity).join(plan.withColumnsRenamed({"whole": "__whole", "end": "__end"}), names)
+    times = F.col("__whole") + F.when(F.xxhash64("__row", F.lit(seed), "__whole") <= F.col("__end"), 1).otherwise(0)
     taken = taken.withColumn("mix_epoch", F.explode(F.when(times > 0, F.sequence(F.lit(0), times - 1))))
     taken = taken.withColumn("mix_order", F.xxhash64("__row", F.lit(seed), "mix_epoch"))
     return taken.select(*docs.columns, "mix_epoch", "mix_order")

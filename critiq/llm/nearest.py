@@ -1,11 +1,12 @@
 """Exact top-k search by inner product, as a join over Voronoi groups.
 
-Queries fall into the cells of pivot vectors. From a cell's centre ``c`` and
-radius ``r``, every vector ``x`` has a score between ``c.x - r|x|`` and
-``c.x + r|x|`` for all queries of the cell. The k-th highest lower bound over all
-vectors is thus a score that every query reaches, and a vector is sent to a cell
-only if its upper bound comes up to it. Cells are solved in blocks of bounded
-size, and the blocks' best scores are merged per query.
+Vectors fall into the cells of pivot vectors, and each cell is summed up by its centre
+``c``, its radius ``r`` and its number of vectors. For a query ``q``, every vector of the cell has a
+score between ``c.q - r|q|`` and ``c.q + r|q|``. The cells with the highest lower
+bounds that together hold k vectors give a score that the query reaches, and it is
+sent only to cells whose upper bound comes up to that. The vectors themselves are not
+copied, unless a cell gets very many queries. Cells are solved in blocks of bounded size, and the blocks' best
+scores are merged per query.
 """
 
 from __future__ import annotations
@@ -19,12 +20,12 @@ from pyspark.sql import functions as F
 
 from critiq.llm.storage import keep
 
-#: Largest number of pivots; with their vectors they are sent to every task.
+#: Largest number of pivots; with their summaries they are sent to every task.
 MAX_PIVOTS = 256
-#: Queries for which one more pivot is taken.
-CELL_QUERIES = 256
-#: Vectors and queries in one block of a cell.
-BLOCK_VECTORS, BLOCK_QUERIES = 20_000, 1_000
+#: Vectors for which one more pivot is taken.
+CELL_VECTORS = 2_000
+#: Vectors and queries in one block of a cell, and queries whose scores are held at once.
+BLOCK_VECTORS, BLOCK_QUERIES, SCORED = 20_000, 20_000, 500
 
 
 def scaled(vector: Column, factor: int = 1024) -> Column:
@@ -54,21 +55,6 @@ def _best(scores: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
     return np.lexsort((ids, -scores))[:k]
 
 
-class Cells:
-    """Centres and radii of the query cells, and bounds on scores in them."""
-
-    def __init__(self, centres: np.ndarray, radii: np.ndarray, floors: np.ndarray | None = None):
-        self.centres, self.radii, self.floors = centres.astype(float), radii, floors
-
-    def bounds(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper score bounds, widened by more than rounding errors."""
-        x = vectors.astype(float)
-        size = np.linalg.norm(x, axis=1)[:, None]
-        middle, reach = x @ self.centres.T, size * self.radii[None, :]
-        reach = reach + 1e-9 * size * (np.linalg.norm(self.centres, axis=1)[None, :] + self.radii) + 1e-6
-        return middle - reach, middle + reach
-
-
 def _cell_of(pivots: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -82,27 +68,31 @@ def _cell_of(pivots: np.ndarray):
     return run
 
 
-def _floors(cells: Cells, k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        best = np.full((0, len(cells.radii)), -np.inf)
-        for rows in batches:
-            if len(rows):
-                low, _ = cells.bounds(_matrix(rows["v"]))
-                best = -np.sort(-np.concatenate([best, low]), axis=0)[:k]
-        for row in best:
-            yield pd.DataFrame({"cell": np.arange(len(row), dtype=np.int32), "low": row})
+def cells_needed(queries: np.ndarray, copies: np.ndarray, cells: pd.DataFrame, k: int) -> np.ndarray:
+    """Which cells can hold one of each query's ``k`` best vectors.
 
-    return run
-
-
-def _send(cells: Cells):
+    ``copies`` is how many vectors have the query's own id, which do not count.
+    """
+    centres, radii = np.stack(cells["centre"]), cells["radius"].to_numpy()
+    size = np.linalg.norm(queries, axis=1)[:, None]
+    middle, reach = queries @ centres.T, size * radii
+    # Widened by more than rounding errors.
+    reach = reach + 1e-9 * size * (np.linalg.norm(centres, axis=1) + radii) + 1e-6
+    low = middle - reach
+    order = np.argsort(-low, axis=1)
+    held = np.cumsum(cells["n"].to_numpy()[order], axis=1) >= k + copies[:, None]
+    last = np.take_along_axis(order, held.argmax(axis=1)[:, None], axis=1)
+    floor = np.where(held[:, -1:], np.take_along_axis(low, last, axis=1), -np.inf)
+    return middle + reach >= floor
+
+
+def _send(cells: pd.DataFrame, k: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for start in range(0, len(rows), 1000):
                 part = rows.iloc[start : start + 1000]
-                _, high = cells.bounds(_matrix(part["v"]))
-                at, cell = np.nonzero(high >= cells.floors[None, :])
-                yield part.iloc[at].assign(cell=cell.astype(np.int32))
+                at, cell = np.nonzero(cells_needed(_matrix(part["v"]).astype(float), part["copies"].to_numpy(), cells, k))
+                yield part.iloc[at][["id", "v"]].assign(cell=cells["cell"].to_numpy()[cell])
 
     return run
 
@@ -111,12 +101,13 @@ def _solve(k: int):
     def solve(queries: pd.DataFrame, vectors: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(queries) and len(vectors):
-            ids = vectors["id"].to_numpy()
-            scores = _dot(_matrix(queries["v"]), _matrix(vectors["v"]))
-            for query, row in zip(queries["id"].to_numpy(), scores):
-                others = np.flatnonzero(ids != query)
-                best = others[_best(row[others], ids[others], k)]
-                found.append(pd.DataFrame({"query_id": query, "id": ids[best], "score": row[best]}))
+            ids, wanted, matrix = vectors["id"].to_numpy(), queries["id"].to_numpy(), _matrix(vectors["v"])
+            for start in range(0, len(queries), SCORED):
+                scores = _dot(_matrix(queries["v"].iloc[start : start + SCORED]), matrix)
+                for query, row in zip(wanted[start : start + SCORED], scores):
+                    others = np.flatnonzero(ids != query)
+                    best = others[_best(row[others], ids[others], k)]
+                    found.append(pd.DataFrame({"query_id": query, "id": ids[best], "score": row[best]}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "id": [], "score": []}, dtype="int64")
 
     return solve
@@ -134,33 +125,26 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 10) -> DataFrame:
     """
     queries = queries.select("id", "v").dropna().dropDuplicates(["id"])
     vectors = keep(vectors.select("id", "v").dropna(), "vectors")
-    queries = keep(queries, "queries")
-    count = queries.count()
-    wanted = max(1, min(MAX_PIVOTS, count // CELL_QUERIES))
-    chosen = queries.orderBy(F.xxhash64("id"), "id").limit(wanted).toPandas()
+    wanted = max(1, min(MAX_PIVOTS, vectors.count() // CELL_VECTORS))
+    chosen = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).toPandas()
     if chosen.empty:
         return queries.selectExpr("id as query_id", "1 as rank", "id", "0L as score").limit(0)
     pivots = _matrix(chosen["v"]).astype(float)
-    placed = keep(queries.mapInPandas(_cell_of(pivots), "id long, v array<long>, cell int, distance double"), "cells")
-    summary = placed.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).toPandas()
-    summary = summary.set_index("cell").reindex(range(len(pivots)))
-    radii = summary["radius"].fillna(0).to_numpy()
-
-    # k + 1, as a query may be among the vectors and does not count.
-    lows = vectors.mapInPandas(_floors(Cells(pivots, radii), k + 1), "cell int, low double")
-    order = Window.partitionBy("cell").orderBy(F.desc("low"))
-    lows = lows.withColumn("n", F.row_number().over(order)).where(F.col("n") == k + 1).toPandas()
-    floors = lows.set_index("cell")["low"].reindex(range(len(pivots))).fillna(-np.inf).to_numpy()
-    floors[summary["n"].isna()] = np.inf
-    sent = keep(vectors.mapInPandas(_send(Cells(pivots, radii, floors)), "id long, v array<long>, cell int"), "sent")
-
-    sizes = sent.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("vector_blocks"))
-    blocks = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
+    placed = keep(vectors.mapInPandas(_cell_of(pivots), "id long, v array<long>, cell int, distance double"), "cells")
+    cells = placed.groupBy("cell").agg(F.max("distance").alias("radius"), F.count("*").alias("n")).toPandas()
+    cells["centre"] = list(pivots[cells["cell"]])
+
+    own = vectors.join(queries.select("id"), "id", "left_semi").groupBy("id").agg(F.count("*").alias("copies"))
+    queries = queries.join(own, "id", "left").fillna(0, ["copies"])
+    sent = keep(queries.mapInPandas(_send(cells, k), "id long, v array<long>, cell int"), "sent")
+
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_VECTORS).cast("int").alias("vector_blocks"))
+    blocks = sent.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK_QUERIES).cast("int").alias("query_blocks"))
     sizes = F.broadcast(keep(sizes.join(blocks, "cell"), "blocks"))  # at most MAX_PIVOTS rows
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     own = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
-    left = placed.join(sizes, "cell").withColumn("a", own("query_blocks")).withColumn("b", every("vector_blocks"))
-    right = sent.join(sizes, "cell").withColumn("b", own("vector_blocks")).withColumn("a", every("query_blocks"))
+    left = sent.join(sizes, "cell").withColumn("a", own("query_blocks")).withColumn("b", every("vector_blocks"))
+    right = placed.join(sizes, "cell").withColumn("b", own("vector_blocks")).withColumn("a", every("query_blocks"))
     keys = ["cell", "a", "b"]
     pairs = left.select(*keys, "id", "v").groupBy(*keys).cogroup(right.select(*keys, "id", "v").groupBy(*keys))
     best = pairs.applyInPandas(_solve(k), "query_id long, id long, score long")

@@ -8,8 +8,9 @@ each pair of rows gets its exact overlap count; pairs whose sizes or counts stay
 below the bound that the similarity implies are discarded.
 
 Texts with equal sets are one row of the matrix, however many copies exist.
-Large blocks are cut into row tiles of ``TILE`` documents; each pair of tiles is
-a task's work, and a task returns one row per document, never pairs.
+Large blocks are cut into row tiles of ``TILE`` documents of similar set size. A pair of
+tiles that can link by size is a task's work, and a task returns one row per
+document, never pairs.
 
 The bands miss a pair that is just at the threshold with a chance below 1e-7,
 and a more similar pair with a far smaller one.
@@ -23,12 +24,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from critiq.llm.arrow import with_text_columns
 from critiq.llm.graph import connected_components
-from critiq.llm.storage import keep, sent_if_small
+from critiq.llm.storage import keep, with_possible
 from critiq.llm.words import TextBatch, mix
 
 #: Documents in one row tile of a block.
@@ -193,6 +194,17 @@ def _join_task(percent: int):
     return run
 
 
+def _tile_number(size_class: Column, place: Column) -> Column:
+    return size_class.cast("long") * (1 << 32) + place
+
+
+def _tiles_of(size_class: Column) -> Column:
+    """Numbers of all tiles of a size class of the block; none if it has no sets."""
+    count = F.try_element_at("tiles", size_class)
+    every = F.transform(F.sequence(F.lit(0), count - 1), lambda place: _tile_number(size_class, place))
+    return F.when(count.isNotNull(), every).otherwise(F.array().cast("array<long>"))
+
+
 def jaccard_groups(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -220,32 +232,36 @@ def jaccard_groups(
     rows = keep(with_text_columns(source, "text", ["id", *extra], fields, _sketcher(words, percent / 100)), "sketches")
 
     found = rows.where("node is not null")
-    sets = found.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"))
+    sets = found.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("bands").alias("bands"), F.first("n_shingles").alias("size"))
     sets = keep(sets, "sets")
     members = sets.select("node", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
     near = members.join(shared, "band").select("a", F.col("node").alias("b"))
     blocks = connected_components(near)
 
-    sizes = blocks.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
-    picked = blocks.join(sizes, "component").join(sets.drop("bands"), "node")
-    picked = picked.select(
+    # Sets in size classes farther apart than one are too different in size to link.
+    ratio = math.log(100 / percent) if percent < 100 else 1.0
+    placed = blocks.join(sets.drop("bands"), "node").withColumn("class", F.floor(F.log("size") / ratio + 1e-9).cast("int"))
+    placed = keep(placed, "placed")
+    sizes = placed.groupBy("component", "class").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
+    tiles = sizes.groupBy("component").agg(F.map_from_entries(F.collect_list(F.struct("class", "tiles"))).alias("tiles"))
+    picked = placed.join(tiles, "component").select(
         F.col("node").alias("expected"),
         F.col("first_id").alias("id"),
         F.col("component").alias("block"),
-        "tiles",
         "copies",
-        F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"),
+        _tile_number(F.col("class"), F.pmod(F.xxhash64("node"), F.try_element_at("tiles", F.col("class")))).alias("tile"),
+        F.flatten(F.array(*[_tiles_of(F.col("class") + step) for step in (-1, 0, 1)])).alias("others"),
     )
-    picked = sent_if_small(keep(picked, "picked"))
+    picked = keep(picked, "picked")
     # A set whose documents all lack an id is read through its null-id rows.
-    texts = source.join(picked, source.id.eqNullSafe(picked.id)).drop(picked.id)
-    columns = ["expected", "block", "tiles", "copies", "tile"]
+    needed = with_possible(source, F.xxhash64("id"), picked.select(F.xxhash64("id").alias("key"))).where("__possible")
+    texts = needed.join(picked.hint("merge"), needed.id.eqNullSafe(picked.id)).drop(picked.id)
+    columns = ["expected", "block", "others", "copies", "tile"]
     values = with_text_columns(texts, "text", columns, "node long, value binary", _set_reader(words))
     values = values.where("node = expected").drop("expected")
-    other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     tiled = (
-        values.withColumn("other", other)
+        values.withColumn("other", F.explode("others"))
         .withColumn("left", F.least("tile", "other"))
         .withColumn("right", F.greatest("tile", "other"))
         .withColumn("pool", F.xxhash64("block", "left", "right"))
@@ -285,10 +301,12 @@ def one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFra
     first = found.where("doc_id = component_id").groupBy("component_id").agg(F.min(row).alias("first"))
     gone = found.join(first, "component_id").where(~row.eqNullSafe(F.col("first")))
     gone = gone.select(F.col("doc_id").alias("__id"), F.col("__text_key").alias("__key")).distinct()
-    gone = sent_if_small(keep(gone, "gone"))
-    keyed = docs.withColumn("__text_key", text_key)
-    same = keyed.doc_id.eqNullSafe(gone["__id"]) & (keyed["__text_key"] == gone["__key"])
-    left = keyed.join(gone, same, "left_anti")
+    gone = keep(gone, "gone")
+    identity = F.xxhash64("doc_id", "__text_key")
+    keyed = with_possible(docs.withColumn("__text_key", text_key), identity, gone.select(F.xxhash64("__id", "__key").alias("key")))
+    doubtful = keyed.where("__possible")
+    same = doubtful.doc_id.eqNullSafe(gone["__id"]) & (doubtful["__text_key"] == gone["__key"])
+    left = keyed.where("not __possible").unionByName(doubtful.join(gone.hint("merge"), same, "left_anti"))
     if found.where("doc_id = component_id").groupBy(row).count().where("count > 1").isEmpty():
         return left.select(*docs.columns)
     blank = F.coalesce(F.trim(F.regexp_replace("text", "[\\x09-\\x0D]", " ")), F.lit("")) == ""

@@ -20,7 +20,7 @@ _CARD = r"[0-9]{4}(?:(?:[ \-]?[0-9]{4}){2}[ \-]?[0-9]{1,7}|[ \-][0-9]{6}[ \-][0-
 _PHONE = r"(?:\+[0-9]{1,3}[ .\-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .\-])[0-9]{3}[ .\-][0-9]{4}"
 _ADDRESS = r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}"
 _ISO_DATE = r"[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_DATE = rf"{_ISO_DATE}|[0-9]{{1,2}}[./][0-9]{{1,2}}[./][0-9]{{4}}"
+_DATE = rf"{_ISO_DATE}|[0-9]{{4}}[./][0-9]{{1,2}}[./][0-9]{{1,2}}|[0-9]{{1,2}}[./\-][0-9]{{1,2}}[./\-][0-9]{{4}}"
 _SOCIAL = r"(?!000|666)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}"
 #: Country codes of phone numbers; all others have three digits.
 _COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})[ .\-]?"
@@ -177,7 +177,7 @@ def _date(value: Column, key: str) -> Column:
 
     Of day and month, the day comes first unless only the other order is valid.
     """
-    iso, mark = value.rlike("^[0-9]{4}-"), F.regexp_extract(value, r"[./\-]", 0)
+    iso, mark = value.rlike("^[0-9]{4}"), F.regexp_extract(value, r"[./\-]", 0)
     part = F.split(value, r"[./\-]")
     day_first = part[1].cast("int") <= 12
     fields = F.when(iso, part).when(day_first, F.reverse(part)).otherwise(F.array(part[2], part[0], part[1]))
@@ -210,7 +210,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     numbers that fail validation: card and account numbers with wrong check digits,
     address parts over 255, and dates that do not exist or lie outside 1901 to 2096.
     Phone numbers without a country code are found as 3, 3 and 4 digits only, and
-    of national ids only social security numbers written with dashes.
+    of national ids only social security numbers written with dashes. IPv6 addresses and
+    dates with names of months or two-digit years stay.
     """
     value = F.col(f"`{text}`")
     found = F.regexp_extract_all(value, F.lit(PATTERN), F.lit(0))

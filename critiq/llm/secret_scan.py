@@ -3,7 +3,8 @@
 Besides known formats, a long string near a word such as "credential" or "auth"
 is reported when it is novel: zstandard, primed with a dictionary of common
 identifiers and the text around the string, can hardly shrink it. Names and
-ordinary values repeat parts of their surroundings; random keys do not. Strings
+ordinary values repeat parts of their surroundings; random keys do not. Strings made of
+words are left out, as new words do not compress either. Strings
 of any length are measured and reported whole.
 """
 
@@ -39,6 +40,10 @@ _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}(?:={1,2}(?![A
 REACH = 48
 #: Characters on each side that prime the compressor.
 AROUND = 2000
+_RUN = re.compile(r"[A-Z]?[a-z]{3,}")
+_VOWEL, _HARSH = re.compile("[aeiouy]"), re.compile("[b-df-hj-np-tv-xz]{6}")
+#: Share of characters in words from which a string is a name or path, not a key.
+WORDY = 0.7
 #: Marginal compressed bytes per character from which a string is novel.
 NOVELTY = 0.7
 
@@ -72,8 +77,13 @@ def novelty(text: str, start: int, end: int) -> float:
     return (_sizes(text[start:end], known) - _sizes("", known)) / (end - start)
 
 
-def _overlaps(spans: list[tuple[str, int, int]], a: int, b: int) -> bool:
-    return any(start < b and a < end for _, start, end in spans)
+def is_wordy(value: str) -> bool:
+    """Whether a string is mostly words, as names and paths are, however new they are.
+
+    Words are runs of small letters with vowels, but without six consonants in a row.
+    """
+    runs = (run for run in _RUN.findall(value) if _VOWEL.search(run) and not _HARSH.search(run))
+    return sum(map(len, runs)) >= WORDY * len(value)
 
 
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
@@ -86,13 +96,16 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span()) for m in _HEX.finditer(text)]
     if any(word in low for word in CONTEXT_WORDS):
-        taken, known, word = list(found), _CONTEXT.finditer(text), None
-        ahead = next(known, None)
+        taken, reached, known, word = sorted(span[1:] for span in found), 0, _CONTEXT.finditer(text), None
+        at, ahead = 0, next(known, None)
         for m in _CANDIDATE.finditer(text):
             a, b = m.span()
             while ahead and ahead.end() <= a:
                 word, ahead = ahead, next(known, None)
-            if word and a - word.end() <= REACH and not _overlaps(taken, a, b) and novelty(text, a, b) >= NOVELTY:
+            while at < len(taken) and taken[at][0] < b:
+                at, reached = at + 1, max(reached, taken[at][1])
+            near = word and a - word.end() <= REACH and reached <= a
+            if near and not is_wordy(text[a:b]) and novelty(text, a, b) >= NOVELTY:
                 found.append(("novel", a, b))
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.session import shared_dir
@@ -16,9 +16,13 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def folder_uri(path: str) -> str:
+    return path if "://" in path or path.startswith("file:") else f"file://{path}"
+
+
 def open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """The file system of a folder and the folder's path in it, for files that tasks write themselves."""
-    return pyarrow.fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+    return pyarrow.fs.FileSystem.from_uri(folder_uri(path))
 
 
 def keep(df: DataFrame, name: str) -> DataFrame:
@@ -31,14 +35,25 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-#: Rows of a few numbers that may be sent to every executor, about 50 MB.
-SMALL_ROWS = 500_000
+#: Buckets of 32,768 bits in a bitmap of keys; all together take 8 MB.
+BUCKETS = 2048
+
+
+def _bit(key: Column) -> Column:
+    return F.pmod(key, F.lit(BUCKETS * 32_768)) + 1
 
 
-def sent_if_small(kept: DataFrame) -> DataFrame:
-    """A kept table of narrow rows, to be broadcast in joins if it is small.
+def with_possible(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """``df`` with ``__possible``: false where ``key`` is certainly not in ``keys``.
 
-    Texts on the other side then need no shuffle. Larger tables are left to a
-    shuffled join.
+    ``keys`` has one column of longs. They become a bitmap of fixed size, which is sent to every
+    task, so that a following join shuffles little but the rows it needs. With
+    more than some ten million keys the bitmap tells less, and more rows are shuffled.
     """
-    return F.broadcast(kept) if kept.count() <= SMALL_ROWS else kept
+    bit = _bit(F.col(keys.columns[0]))
+    bits = keys.groupBy(F.bitmap_bucket_number(bit).alias("__bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("__bits"))
+    at = F.bitmap_bit_position(_bit(key)).cast("int")
+    placed = df.withColumn("__bucket", F.bitmap_bucket_number(_bit(key))).join(F.broadcast(keep(bits, "bitmap")), "__bucket", "left")
+    byte = F.conv(F.hex(F.substring("__bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    known = F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1
+    return placed.withColumn("__possible", F.coalesce(known, F.lit(False))).drop("__bucket", "__bits")

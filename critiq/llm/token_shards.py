@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from critiq.llm.storage import keep
+from critiq.llm.storage import folder_uri, keep, open_folder
 from critiq.llm.vocab import load_ranks
 from critiq.llm.words import mix
 
@@ -92,10 +92,10 @@ def token_sequences(docs: DataFrame, ranks: str, length: int) -> DataFrame:
             for k in range(0, len(batch), 500):
                 cut = []
                 for doc_id, text in zip(*(batch.column(c).slice(k, 500).to_pylist() for c in (0, 1))):
-                    ids = encoding.encode_ordinary(text)
-                    if not ids:
+                    ids = encoding.ids(text)
+                    if not len(ids):
                         continue
-                    rest = np.concatenate([rest, np.array([*ids, encoding.n_vocab], "<u2")])
+                    rest = np.concatenate([rest, ids.astype("<u2"), [np.uint16(encoding.n_vocab)]])
                     rest_ids = [*rest_ids, doc_id]
                     full = len(rest) // length
                     for number in range(full):
@@ -111,14 +111,6 @@ def token_sequences(docs: DataFrame, ranks: str, length: int) -> DataFrame:
     return source.mapInArrow(run, f"doc_ids array<{id_type}>, n_tokens int, tokens binary")
 
 
-def _uri(path: str) -> str:
-    return path if "://" in path or path.startswith("file:") else f"file://{path}"
-
-
-def _open_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    return pyarrow.fs.FileSystem.from_uri(_uri(path))
-
-
 def _contents(docs: DataFrame, ranks: str) -> dict[str, str]:
     """What decides the sequences: the texts in any order, and the vocabulary."""
     row = F.xxhash64("doc_id", F.coalesce("text", F.lit(""))).cast("decimal(20,0)")
@@ -130,7 +122,7 @@ def _contents(docs: DataFrame, ranks: str) -> dict[str, str]:
 
 def _staged(docs: DataFrame, ranks: str, folder: str, length: int, settings: dict[str, int]) -> DataFrame:
     """The folder's sequences with their places ``__at``, cut if it has none yet."""
-    store, root = _open_folder(folder)
+    store, root = open_folder(folder)
     store.create_dir(root, recursive=True)
     name, wanted = f"{root}/manifest.json", {**settings, "length": length, **_contents(docs, ranks)}
     fresh = token_sequences(docs, ranks, length).withColumn("__at", F.monotonically_increasing_id())
@@ -146,16 +138,16 @@ def _staged(docs: DataFrame, ranks: str, folder: str, length: int, settings: dic
             raise ValueError(f"{folder} holds shards without a manifest")
         place = f"sequences-{uuid.uuid4().hex}"
         out = fresh.write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 6)
-        out.parquet(f"{_uri(folder)}/{place}")
+        out.parquet(f"{folder_uri(folder)}/{place}")
         draft = f"{root}/.draft-{uuid.uuid4().hex}"
         with store.open_output_stream(draft) as f:
             f.write(json.dumps({**wanted, "sequences": place}).encode())
         store.move(draft, name)
-    return docs.sparkSession.read.schema(fresh.schema).parquet(f"{_uri(folder)}/{place}")
+    return docs.sparkSession.read.schema(fresh.schema).parquet(f"{folder_uri(folder)}/{place}")
 
 
 def _write_shard(folder: str, shard: int, sizes: list[int], tokens: list[bytes], length: int) -> None:
-    store, root = _open_folder(folder)
+    store, root = open_folder(folder)
     name, stride = f"{root}/shard-{shard:08d}.bin", 2 * (length + 1)
     if store.get_file_info(name).size == stride * len(sizes):
         return
@@ -206,7 +198,10 @@ def write_shards(
     placed = placed.withColumn("slot", _slot_column(index, total, seed)).withColumn("shard", F.floor(F.col("slot") / per_shard).cast("int"))
     shards = max(1, -(-total // per_shard))
     ordered = placed.select("slot", "shard", "doc_ids", "n_tokens", _packed("tokens").alias("tokens"))
-    ordered = ordered.repartitionById(shards, F.col("shard")).sortWithinPartitions("slot")
+    # A task writes a range of shards, so a large corpus needs no partition for each.
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    task = F.floor(F.col("shard").cast("long") * tasks / shards).cast("int")
+    ordered = ordered.repartitionById(tasks, task).sortWithinPartitions("slot")
     kind = staged.schema["doc_ids"].dataType.simpleString()
     written = ordered.mapInArrow(_writer(folder, length, per_shard), f"slot long, shard int, doc_ids {kind}, n_tokens int")
     return keep(written, "index")
@@ -214,7 +209,7 @@ def write_shards(
 
 def read_shard(folder: str, shard: int, length: int = 1024, start: int = 0) -> list[np.ndarray]:
     """The token sequences of one shard, from record ``start`` on."""
-    store, root = _open_folder(folder)
+    store, root = open_folder(folder)
     with store.open_input_file(f"{root}/shard-{shard:08d}.bin") as f:
         f.seek(start * 2 * (length + 1))
         rows = np.frombuffer(f.read(), "<u2").reshape(-1, length + 1)

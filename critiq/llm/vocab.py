@@ -15,17 +15,47 @@ import tiktoken
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Runs of blanks of this length are encoded apart: the pattern engine gives up on a million.
+LONG_RUN = 100_000
+_LONG_RUNS = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{%d,}" % LONG_RUN)
+
+
+class ByteLevelEncoding(tiktoken.Encoding):
+    """A byte-level BPE that takes texts with blank runs of any length."""
+
+    def __init__(self, name: str, ranks: dict[bytes, int], special: dict[str, int]):
+        super().__init__(name, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+        self.ranks = ranks
+
+    @functools.cached_property
+    def _undivided(self) -> tiktoken.Encoding:
+        return tiktoken.Encoding(f"{self.name}-undivided", pat_str="(?s:.+)", mergeable_ranks=self.ranks, special_tokens={})
+
+    def ids(self, text: str, special: bool = False) -> np.ndarray:
+        """Token ids of ``text``; with ``special``, strings of special tokens become these."""
+        encode = functools.partial(self.encode_to_numpy, allowed_special="all" if special else set(), disallowed_special=())
+        if len(text) < LONG_RUN:
+            return encode(text)
+        parts, at, marks = [], 0, tuple(self.special_tokens_set) if special else ()
+        for run in _LONG_RUNS.finditer(text):
+            # A run is one piece, but its last blank goes with a word that follows.
+            end = run.end() - (run.end() < len(text) and not text.startswith(marks, run.end()))
+            parts += [encode(text[at : run.start()]), self._undivided.encode_to_numpy(text[run.start() : end])]
+            at = end
+        return np.concatenate([*parts, encode(text[at:])])
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file below ``folder``, by default ``TOKENIZER_DIR``."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 @functools.lru_cache(maxsize=2)
-def load_ranks(path: str) -> tiktoken.Encoding:
+def load_ranks(path: str) -> ByteLevelEncoding:
     """A byte-level encoding from a file of base64 tokens and their ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return ByteLevelEncoding(os.path.basename(path), ranks, {})
 
 
 def _byte_of_letter() -> dict[str, int]:
@@ -36,7 +66,7 @@ def _byte_of_letter() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def load_byte_bpe(path: str) -> tiktoken.Encoding:
+def load_byte_bpe(path: str) -> ByteLevelEncoding:
     """A byte-level BPE ``tokenizers`` file as an encoding with the same ids.
 
     The ids of merged tokens must grow in merge order, as they do in all
@@ -53,7 +83,7 @@ def load_byte_bpe(path: str) -> tiktoken.Encoding:
         raise ValueError(f"{path}: token ids do not follow the merge order")
     letters = _byte_of_letter()
     ranks = {bytes(letters[c] for c in token): i for token, i in vocab.items()}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+    return ByteLevelEncoding(os.path.basename(path), ranks, special)
 
 
 @functools.lru_cache(maxsize=2)
