@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from critiq.operators import fair_ratings, keywords, labels, quality, ratings
+from critiq.operators import fair_ratings, keywords, labels, phrases, quality, ratings, rings, search, shifts
 from critiq.operators.histograms import equal_width_histogram
+from critiq.session import job_dir
 from critiq.sources.tables import read_reviews
 
+SAMPLE_PHRASES = ("cold pizza", "rude staff slow service", "parking")
+
 
 def avg_rating_by_business(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.avg_rating_by_business(read_reviews(spark, data_dir))
@@ -129,3 +132,25 @@ def reviewer_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_lift_by_stars(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """Complaint and praise vocabularies: the keywords that stand out at each star value."""
     return keywords.keyword_lift_by_stars(read_reviews(spark, data_dir), k)
+
+
+def key_phrases(spark: SparkSession, data_dir: str, k: int = 100, min_count: int = 5) -> DataFrame:
+    """The two-word phrases that the reviews use far more often than chance explains."""
+    return phrases.key_phrases(read_reviews(spark, data_dir), k, min_count)
+
+
+def rating_shifts(spark: SparkSession, data_dir: str, min_reviews: int = 10) -> DataFrame:
+    """When each business's ratings changed level most clearly, as after a new owner, and by how much."""
+    return shifts.rating_shifts(read_reviews(spark, data_dir), min_reviews)
+
+
+def reviewer_rings(spark: SparkSession, data_dir: str, min_ratings: int = 3, min_share: float = 0.4) -> DataFrame:
+    """Accounts that rate the same businesses alike, as one person or a paid group would."""
+    return rings.reviewer_rings(read_reviews(spark, data_dir), min_ratings, min_share)
+
+
+def review_search(spark: SparkSession, data_dir: str, asked: tuple[str, ...] = SAMPLE_PHRASES, k: int = 10) -> DataFrame:
+    """Index all reviews in a new folder below the shared one and find those that match the phrases best."""
+    index = job_dir(spark, "review-index")
+    search.write_index(read_reviews(spark, data_dir), index)
+    return search.search(spark, index, asked, k)

@@ -225,6 +225,50 @@ TREND_HISTOGRAM_SQL = _histogram(
     "GROUP BY business_id, year(event_ts) HAVING avg(stars) IS NOT NULL"
 )
 
+RATING_SHIFTS_SQL = f"""
+WITH {_TIMED},
+r AS (SELECT DISTINCT review_id, business_id, stars, event_ts FROM timed
+      WHERE {_WITH_BIZ} AND event_ts IS NOT NULL AND stars BETWEEN 1 AND 5),
+s AS (SELECT business_id, t.event_ts AS shifted_at,
+             count(*) FILTER (r.event_ts < t.event_ts) AS reviews_before,
+             count(*) FILTER (r.event_ts >= t.event_ts) AS reviews_after,
+             avg(stars) FILTER (r.event_ts < t.event_ts) AS rating_before,
+             avg(stars) FILTER (r.event_ts >= t.event_ts) AS rating_after,
+             coalesce(var_pop(stars) FILTER (r.event_ts < t.event_ts), 0) * reviews_before
+               + var_pop(stars) FILTER (r.event_ts >= t.event_ts) * reviews_after AS error
+      FROM r JOIN (SELECT DISTINCT business_id, event_ts FROM r) t USING (business_id)
+      GROUP BY 1, 2 HAVING reviews_before >= 10 AND reviews_after >= 10),
+b AS (SELECT *, min(error) OVER (PARTITION BY business_id) AS least FROM s)
+SELECT business_id, shifted_at, reviews_before, reviews_after, rating_before, rating_after
+FROM b WHERE error <= least + 0.000001
+QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY shifted_at) = 1
+"""
+
+KEY_PHRASES_SQL = (
+    r"""
+WITH runs AS (
+  SELECT unnest(regexp_split_to_array(lower(regexp_replace(replace(text, 'İ', 'i' || chr(775)), '(\p{L})Σ(\P{L}|$)', '\1ς\2', 'g')),
+                                      '[^\p{L}\p{N}_\p{Z}\t-\r\x{85}]+')) AS run
+  FROM (SELECT DISTINCT review_id, text FROM business_reviews)),
+w AS (SELECT regexp_extract_all(run, '[\p{L}\p{N}_]+') AS t FROM runs),
+p AS (SELECT unnest(list_zip(t[:-2], t[2:])) AS pair FROM w WHERE len(t) > 1),
+c AS (SELECT pair[1] AS a, pair[2] AS b, count(*)::DOUBLE AS o FROM p GROUP BY 1, 2),
+m AS (SELECT *, sum(o) OVER (PARTITION BY a) AS r, sum(o) OVER (PARTITION BY b) AS c, sum(o) OVER () AS n FROM c),
+x AS (SELECT *, [[o, r, c], [r - o, r, n - c], [c - o, n - r, c], [n - r - c + o, n - r, n - c]] AS cells FROM m
+      WHERE o >= 5 AND o * n > r * c AND NOT contains(a || b, '_')
+        AND NOT list_contains("""
+    + _STOP
+    + ", a) AND NOT list_contains("
+    + _STOP
+    + """, b)),
+s AS (SELECT a || ' ' || b AS phrase, o::BIGINT AS count,
+             round(2 * list_sum([CASE WHEN v[1] > 0 THEN v[1] * ln(v[1] * n / v[2] / v[3]) ELSE 0 END FOR v IN cells]), 3) AS score
+      FROM x)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, phrase) AS INTEGER) AS rank, phrase, count, score
+FROM s ORDER BY score DESC, phrase LIMIT 100
+"""
+)
+
 # Query name -> statement.
 REVIEW_QUERY_SQL = {
     "avg_rating_by_business": AVG_RATING_BY_BUSINESS_SQL,
@@ -248,4 +292,6 @@ REVIEW_QUERY_SQL = {
     "date_format_audit": DATE_FORMAT_AUDIT_SQL,
     "rating_histogram": RATING_HISTOGRAM_SQL,
     "trend_histogram": TREND_HISTOGRAM_SQL,
+    "rating_shifts": RATING_SHIFTS_SQL,
+    "key_phrases": KEY_PHRASES_SQL,
 }
