@@ -44,6 +44,7 @@ def rating_shifts(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     before, stars_before = F.col("earlier_n") + F.col("today_n"), F.col("earlier_stars") + F.col("today_stars")
     splits = placed.select(
         "business_id",
+        "day",
         F.col("at").alias("shifted_at"),
         before.alias("reviews_before"),
         (F.col("all_n") - before).alias("reviews_after"),
@@ -54,7 +55,10 @@ def rating_shifts(reviews: DataFrame, min_reviews: int = 10) -> DataFrame:
     splits = splits.withColumns({"rating_before": F.col("stars_before") / left, "rating_after": F.col("stars_after") / right})
     # The squared errors of the parts are those of the whole less this.
     gain = left * (right / (left + right)) * F.pow(F.col("rating_before") - F.col("rating_after"), F.lit(2))
-    splits = materialised(splits.withColumn("gain", gain))
+    # What falls behind the best of its day cannot be chosen, which leaves about a row for each day.
+    of_day = F.max("gain").over(Window.partitionBy("business_id", "day"))
+    splits = splits.withColumn("gain", gain).withColumn("of_day", of_day)
+    splits = materialised(splits.where(F.col("gain") >= F.col("of_day") - TOLERANCE))
     best = splits.groupBy("business_id").agg(F.max("gain").alias("best"))
     columns = ["shifted_at", "reviews_before", "reviews_after", "rating_before", "rating_after"]
     chosen = splits.join(best, "business_id").where(F.col("gain") >= F.col("best") - TOLERANCE)
