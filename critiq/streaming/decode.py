@@ -59,17 +59,21 @@ def read_record_stream(
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """The record stream as a streaming DataFrame, from its oldest record.
 
     ``fmt`` and ``options`` select any streaming source; for connectors such as
     a Kinesis source the path is ignored and the options name the stream.  For
     file sources, ``path`` may be one file: it is read through a glob that
-    matches exactly that file.
+    matches exactly that file.  A micro-batch takes at most the given number of
+    files, or files of the given size together (always one at least).
     """
     reader = spark.readStream.format(fmt).options(**(options or {}))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if fmt in ("parquet", "json", "csv", "orc", "text"):
         reader = reader.schema(STREAM_RECORD_SCHEMA)
         return reader.load(stream_path(path))

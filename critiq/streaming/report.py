@@ -8,7 +8,8 @@ batch costs what its own keys cost, however long the stream has run.
 
 Each micro-batch hands the keys it changed, at their new totals, to
 ``StreamReport.process``, which writes them under ``<analysis>/batch_<id>``,
-puts them into the result store under ``store/batch=<id>`` and logs the batch.
+puts them into the result store under ``store/batch=<id>/analysis_type=<analysis>``
+and logs the batch.
 A replayed batch gets the same totals and overwrites the same folders.
 
 Undecodable records go to their own folder by ``run_quarantine``, a second
@@ -100,23 +101,18 @@ def result_frames(changed: DataFrame, k: int) -> dict[str, DataFrame]:
     }
 
 
+def analysis_items(name: str, result: DataFrame) -> DataFrame:
+    """One of the results as key-value items of the stream result store."""
+    if name == "trending_keywords":
+        return items(result, name, F.concat_ws("_", utc_text(F.col("window_start")), F.col("keyword")), F.col("count"))
+    if name == "realtime_ratings":
+        return items(result, name, F.col("business_id"), F.col("avg_rating"))
+    return items(result, name, F.concat_ws("_", F.col("business_id"), F.col("label")), F.col("count"))
+
+
 def result_items(results: dict[str, DataFrame]) -> DataFrame:
     """The results as key-value items of the stream result store."""
-    tk = results["trending_keywords"]
-    rt = results["realtime_ratings"]
-    sc = results["sentiment_counts"]
-    return union_all(
-        {
-            "trending_keywords": items(
-                tk, "trending_keywords",
-                F.concat_ws("_", utc_text(F.col("window_start")), F.col("keyword")), F.col("count"),
-            ),
-            "realtime_ratings": items(rt, "realtime_ratings", F.col("business_id"), F.col("avg_rating")),
-            "sentiment_counts": items(
-                sc, "sentiment_counts", F.concat_ws("_", F.col("business_id"), F.col("label")), F.col("count")
-            ),
-        }
-    )
+    return union_all({name: analysis_items(name, result) for name, result in results.items()})
 
 
 class StreamReport:
@@ -141,10 +137,11 @@ class StreamReport:
             results = result_frames(changed, self.k)
             for name, result in results.items():
                 result.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(f"{self.out}/{name}/batch_{batch_id}")
-            puts = result_items(results)
-            puts.write.mode("overwrite").parquet(f"{self.out}/store/batch={batch_id}")
-            if self.store_factory:
-                put_items(puts, self.store_factory)
+                # Each analysis alone: in a union of them, Spark would compute the changed totals again instead of reading the cached ones.
+                puts = analysis_items(name, result)
+                puts.drop("analysis_type").write.mode("overwrite").parquet(f"{self.out}/store/batch={batch_id}/analysis_type={name}")
+                if self.store_factory:
+                    put_items(puts, self.store_factory)
             latency = time.time() - start
             spark.createDataFrame(
                 [(f"Batch {batch_id} Total", batch_id, records, latency, records / latency)],

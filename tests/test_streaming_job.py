@@ -1,10 +1,12 @@
 """The streaming job: results accumulate, restarts and replays change nothing."""
 
+import glob
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
+from critiq.session import shared_dir
 from critiq.sources.tables import read_table
 from critiq.streaming import analyses, decode, report
 
@@ -83,3 +85,13 @@ def test_registered_job_matches_sql(spark, data_dir):
     got = rows_of_spark(streaming_jobs.stream_review_report(spark, data_dir))
     want = rows_of_duck(duck_for(data_dir), STREAM_JOB_SQL["stream_review_report"])
     same_rows(_parsed(got), _parsed(want))
+
+
+def test_small_files_share_a_micro_batch(spark, split_stream, scratch):
+    split_stream[1].repartition(3).write.parquet(f"{scratch}/review_stream.parquet")
+    runs = lambda: set(glob.glob(f"{shared_dir(spark)}/stream-report-*"))
+    before = runs()
+    got = rows_of_spark(streaming_jobs.stream_review_report(spark, scratch))
+    same_rows(_parsed(got), _parsed(rows_of_spark(_expected(split_stream[1]))))
+    [run] = runs() - before
+    assert spark.read.parquet(f"{run}/out/run_log").count() == 1
