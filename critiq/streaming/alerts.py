@@ -94,7 +94,8 @@ def rating_changes(
     live = decoded.where(has_business(F.col("business_id")) & F.col("stars").isNotNull())
     live = live.select("business_id", "sequence_number", F.unix_micros("arrival_ts").alias("arrived"), "stars")
     follow = _follow(n, drop, int(reorder_days * 86_400e6))
-    grouped = live.join(known, "business_id").groupBy("business_id")
+    # Both sides are dealt out by business, as the state is. A broadcast would pass through the driver in every micro-batch.
+    grouped = live.join(known.hint("merge"), "business_id").groupBy("business_id")
     return grouped.applyInPandasWithState(follow, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
 
 

@@ -75,3 +75,14 @@ def test_state_is_bounded_and_later_ratings_are_reported(spark, ratings, scratch
     assert 0 < late.count() <= 3
     after = [row for row in rows_of_spark(alerts.current_alerts(spark, f"{scratch}/b/out")) if row[2].minute * 60 + row[2].second > 40]
     assert sorted(after) == [row for row in whole if row[2].minute * 60 + row[2].second > 40]
+
+
+def test_past_averages_do_not_pass_through_the_driver(spark, ratings, scratch, capsys):
+    ratings.coalesce(1).write.parquet(f"{scratch}/whole/0")
+    spark.createDataFrame([("a", 3.5), ("b", 3.0)], "business_id string, avg_rating double").write.parquet(f"{scratch}/past")
+    records = decode.read_record_stream(spark, f"{scratch}/whole/*")
+    query = alerts.run_rating_alerts(records, spark.read.parquet(f"{scratch}/past"), f"{scratch}/out", f"{scratch}/ck")
+    query.awaitTermination()
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
