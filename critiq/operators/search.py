@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from critiq.functions.ranking import top_k_per_group
-from critiq.functions.text import keyword_tokens
+from critiq.functions.text import keyword_tokens, with_word_counts
 from critiq.session import materialised
 
 
@@ -26,8 +26,9 @@ def write_index(reviews: DataFrame, path: str) -> None:
     words = once.select("review_id", "business_id", "stars", keyword_tokens(F.col("text")).alias("words"))
     words = materialised(words.where(F.size("words") > 0).withColumn("length", F.size("words")))
     words.drop("words").write.parquet(f"{path}/documents")
-    each = words.select("review_id", "length", F.explode("words").alias("term"))
-    postings = each.groupBy("review_id", "length", "term").agg(F.count("*").alias("count"))
+    counted = with_word_counts(words.select("review_id", "length", "words"), "words")
+    each = counted.select("review_id", "length", F.inline(F.arrays_zip(F.col("words").alias("term"), F.col("counts").alias("count"))))
+    postings = each.withColumn("count", F.col("count").cast("long"))
     postings.repartitionByRange("term", "review_id").sortWithinPartitions("term", "review_id").write.parquet(f"{path}/postings")
 
 

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from critiq.functions.text import with_word_counts
 from critiq.operators.keywords import review_keywords
 from critiq.operators.search import search, write_index
 from critiq.plans.reviews import SAMPLE_PHRASES, review_search
@@ -44,3 +45,12 @@ def test_empty_table(spark, scratch):
     empty = spark.createDataFrame([], "review_id string, business_id string, stars double, text string")
     write_index(empty, f"{scratch}/index")
     assert search(spark, f"{scratch}/index", ["pizza"]).collect() == []
+
+
+def test_words_are_counted_within_their_row(spark, capsys):
+    rows = [(1, ["b", "a", "b"]), (2, []), (3, ["c"]), (3, ["c", "é", "c", "c"])]
+    counted = with_word_counts(spark.createDataFrame(rows, "id int, words array<string>"), "words")
+    assert [(r.words, r.counts) for r in counted.collect()] == [(["a", "b"], [1, 2]), ([], []), (["c"], [1]), (["c", "é"], [3, 1])]
+    counted.explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" not in plan and "Exchange" not in plan
