@@ -27,6 +27,7 @@ from critiq.session import materialised
 MIB = 1_048_576
 DEFAULT_TARGETS_MIB = (512, 1024, 2048, 3072, 5120)
 BLOCK = 1 << 20
+TASK_BYTES = 64 * MIB
 
 
 def candidates(lines: DataFrame) -> DataFrame:
@@ -85,10 +86,17 @@ def write_datasets(lines: DataFrame, draws: DataFrame, out_dir: str, compression
     """Write each target's draws as JSON Lines in draw order; records and bytes per target.
 
     Range partitioning by (target, draw) and a per-task sort keep the files of
-    a dataset in draw order: part files follow the ranges.
+    a dataset in draw order: part files follow the ranges.  A line is drawn many
+    times, so the datasets can be far larger than the tables they are joined from.
+    The number of tasks therefore follows the bytes to write, about ``TASK_BYTES``
+    for each task, which it can sort in memory.
     """
     text = lines.select("line_id", F.regexp_replace("line", r"\s+$", "").alias("value"))
-    rows = draws.join(text, "line_id").repartitionByRange("target_mib", "draw").sortWithinPartitions("target_mib", "draw")
-    rows.select("target_mib", "value").write.mode("overwrite").partitionBy("target_mib").option("compression", compression).text(out_dir)
     sizes = text.select("line_id", (F.octet_length("value") + 1).alias("size"))
-    return draws.join(sizes, "line_id").groupBy("target_mib").agg(F.count("*").alias("records"), F.sum("size").alias("bytes"))
+    report = draws.join(sizes, "line_id").groupBy("target_mib").agg(F.count("*").alias("records"), F.sum("size").alias("bytes"))
+    report = materialised(report)
+    tasks = math.ceil((report.agg(F.sum("bytes")).first()[0] or 1) / TASK_BYTES)
+    rows = draws.repartition(tasks, "line_id").join(text.repartition(tasks, "line_id"), "line_id")
+    rows = rows.repartitionByRange(tasks, "target_mib", "draw").sortWithinPartitions("target_mib", "draw")
+    rows.select("target_mib", "value").write.mode("overwrite").partitionBy("target_mib").option("compression", compression).text(out_dir)
+    return report

@@ -65,3 +65,13 @@ def test_datasets_are_written_in_draw_order(spark, scratch):
         assert found == "".join(line + "\n" for line in wanted)
         assert report[target] == (len(wanted), len(found.encode()))
         assert report[target][1] >= target << 20 > report[target][1] - len(wanted[-1].encode()) - 1
+
+
+def test_tasks_follow_the_bytes_to_write(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sampling, "TASK_BYTES", 20_000, raising=False)
+    lines = _lines(spark, [99] * 50)
+    draws = sampling.resample_draws(lines, targets_mib=(100, 300), unit=1000)
+    report = sampling.write_datasets(lines, draws, scratch + "/datasets").collect()
+    assert {(r.target_mib, r.records, r.bytes) for r in report} == {(100, 1000, 100_000), (300, 3000, 300_000)}
+    sizes = [os.path.getsize(name) for name in glob.glob(f"{scratch}/datasets/target_mib=*/part-*")]
+    assert sum(sizes) == 400_000 and max(sizes) <= 40_000
